@@ -32,8 +32,8 @@ def parse_dd_mmm_yy(text) -> Column:
     t = _col(text)
     months = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
     month = F.array_position(months, F.upper(F.substring(t, 4, 3))).cast("int")
-    day = F.substring(t, 1, 2).cast("int")
-    year = F.lit(2000) + F.substring(t, 8, 2).cast("int")
+    day = F.substring(t, 1, 2).try_cast("int")
+    year = F.lit(2000) + F.substring(t, 8, 2).try_cast("int")
     ok = t.rlike(_DD_MMM_YY) & (month > 0) & day.between(1, 31)
     # Every argument below is in range whatever the text, so nothing can raise.
     first = F.make_date(F.when(ok, year).otherwise(F.lit(2000)),
