@@ -45,7 +45,7 @@ def parse_dd_mmm_yy(text) -> Column:
 def parse_yyyymmdd(text) -> Column:
     """``yyyyMMdd`` text to a DATE; null unless it is a real calendar date."""
     t = _col(text)
-    return F.when(t.rlike(r"^[0-9]{8}$"), F.try_to_date(t, F.lit("yyyyMMdd")))
+    return F.when(t.rlike(r"^[0-9]{8}$"), F.try_to_date(t, "yyyyMMdd"))
 
 
 def utc_midnight_epoch(date) -> Column:
