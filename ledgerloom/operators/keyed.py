@@ -209,20 +209,31 @@ def _ordering(order_cols: Sequence[str]) -> Column:
 
 
 def put_merge(table: DataFrame, changes: DataFrame, value_cols: Sequence[str],
-              order_cols: Sequence[str], key: str = KEY,
+              order_cols: Sequence[str], key: str = KEY, replace_cols: Sequence[str] = (),
               broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Put: insert new keys and merge existing ones; a null keeps the stored value.
 
     Per key and value column, the value of the latest change (by
     ``order_cols``) where that column is not null wins; if there is none, the
-    stored value stays. Columns the changes lack survive; new keys get nulls
-    there. Identical repeated change rows have no effect.
+    stored value stays. ``replace_cols`` instead take the latest change's
+    value, null included; rows tied on ``order_cols`` resolve to the largest
+    value, so the result never depends on row order. Columns the changes
+    lack survive; new keys get nulls there. Identical repeated change rows
+    have no effect.
     """
     ordering = _ordering(order_cols)
-    latest = require_keys(changes, key).groupBy(key).agg(
-        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), ordering)).alias(c) for c in value_cols])
-    return _merge(table, latest, key, _values(table, value_cols,
-                  lambda c: F.coalesce(F.col(f"n.{c}"), F.col(f"o.{c}"))), None, broadcast_limit)
+    aggs = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.struct(ordering, F.col(c)))).alias(c)
+            for c in value_cols]
+    aggs += [F.max_by(F.col(c), F.struct(ordering, F.col(c))).alias(c) for c in replace_cols]
+    latest = require_keys(changes, key).groupBy(key).agg(*aggs)
+
+    def changed(c):
+        if c in replace_cols:
+            return F.when(F.col("n._hit"), F.col(f"n.{c}")).otherwise(F.col(f"o.{c}"))
+        return F.coalesce(F.col(f"n.{c}"), F.col(f"o.{c}"))
+
+    return _merge(table, latest, key, _values(table, [*value_cols, *replace_cols], changed), None,
+                  broadcast_limit)
 
 
 def _values(table: DataFrame, value_cols: Sequence[str], changed) -> dict[str, Column]:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerloom.functions.keys import joined_key
 from ledgerloom.operators import keyed
 from ledgerloom.operators.mapping import POSITION_MAPPING, Mapper, Mapping
 from ledgerloom.operators.versions import CHANGE_ORDER, latest_per_key
@@ -240,3 +241,36 @@ for _name, _type in [("rowkey", T.StringType()), ("acct_key", T.StringType()),
 def select_by_type(spark: SparkSession, data_dir: str, exclude: bool = False) -> DataFrame:
     return POSITION_TABLE_MAPPING.select_by_type(read_table(spark, data_dir, "positions"),
                                                  T.LongType(), exclude=exclude)
+
+
+# ------------------------------------------------------- daily position feed
+
+DAILY_POSITION_SCHEMA = T.StructType([
+    T.StructField("rowkey", T.StringType()), T.StructField("acct_key", T.StringType()),
+    T.StructField("posn_as_of_dt", T.LongType()), T.StructField("event_type", T.StringType()),
+    T.StructField("amt_cents", T.LongType())])
+
+
+def put_daily_positions(table: DataFrame, feed: DataFrame) -> DataFrame:
+    """Put a daily position feed (acct_key, posn_as_of_dt, event_type, amt_cents, seq).
+
+    The row key is ``acct_key#posn_as_of_dt``; a row lacking either part has
+    no key and is not loaded. The latest row by ``seq`` sets event_type;
+    amt_cents keeps its last non-null value.
+    """
+    keyed_feed = feed.withColumn("rowkey", joined_key("acct_key", "posn_as_of_dt")).where(
+        F.col("rowkey").isNotNull())
+    return keyed.put_merge(table, keyed_feed, ["amt_cents"], ["seq"],
+                           replace_cols=["acct_key", "posn_as_of_dt", "event_type"])
+
+
+def load_daily_positions(spark: SparkSession, base: DataFrame, corrections: DataFrame,
+                         prefix: str) -> DataFrame:
+    """Load a base batch, then a correction batch, into a new keyed table; scan one key prefix."""
+    root = new_work_dir(spark, "daily_positions")
+    empty = spark.createDataFrame([], DAILY_POSITION_SCHEMA)
+    keyed.write_keyed(put_daily_positions(empty, base).select(*DAILY_POSITION_SCHEMA.names), f"{root}/base")
+    after_base = spark.read.parquet(f"{root}/base")
+    keyed.write_keyed(put_daily_positions(after_base, corrections).select(*DAILY_POSITION_SCHEMA.names),
+                      f"{root}/corrected")
+    return keyed.prefix_scan(spark.read.parquet(f"{root}/corrected"), prefix)

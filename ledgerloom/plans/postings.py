@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import date_text_to_epoch, parse_dd_mmm_yy, utc_midnight_epoch
 from ledgerloom.functions.keys import joined_key, padded_key
-from ledgerloom.functions.text import printed_row
 from ledgerloom.operators import keyed
 from ledgerloom.operators.routing import route, write_routed
 from ledgerloom.operators.versions import current_postings, distinct_messages, top_per_group
 from ledgerloom.plans.tables import read_table
-from ledgerloom.session import hadoop_fs, new_work_dir
+from ledgerloom.session import new_work_dir
+from ledgerloom.sinks.files import count_data_files, size_estimate, write_sized_parquet
+from ledgerloom.sinks.partitions import partition_paths
 
 ACCT_KEY_PATTERN = r"^[0-9]{13}$"
 
@@ -268,53 +269,18 @@ def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "posting_events")
 
 
-TARGET_FILE_BYTES = 256 * 1024 * 1024
-
-
-def size_estimate(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """One row: ``est_bytes`` of the table printed row by row, and ``n_files`` of ``target_bytes``."""
-    est = F.coalesce(F.sum(F.octet_length(printed_row(df))), F.lit(0)).cast("long")
-    return df.agg(est.alias("est_bytes")).select(
-        "est_bytes", F.greatest(F.lit(1), F.floor(F.col("est_bytes") / target_bytes)).cast("int").alias("n_files"))
-
-
 def output_size_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return size_estimate(read_table(spark, data_dir, "posting_events"))
 
 
-def data_files(spark: SparkSession, path: str) -> list[str]:
-    """Names of the data files in a written folder (no markers, checksums or hidden files)."""
-    fs, jpath = hadoop_fs(spark, path)
-    names = [s.getPath().getName() for s in fs.listStatus(jpath) if s.isFile()]
-    return [n for n in names if not n.startswith(("_", ".")) and not n.endswith(".crc")]
-
-
-def write_sized_parquet(spark: SparkSession, df: DataFrame, path: str,
-                        target_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Overwrite ``path`` with ``df`` as as many files as the size estimate gives; returns that count."""
-    n = size_estimate(df, target_bytes).first()["n_files"]
-    df.repartition(n).write.mode("overwrite").parquet(path)
-    return n
-
-
 def sized_parquet_write(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_work_dir(spark, "sized_parquet")
-    write_sized_parquet(spark, read_table(spark, data_dir, "posting_events"), path)
-    written = len(data_files(spark, path))
+    write_sized_parquet(read_table(spark, data_dir, "posting_events"), path)
+    written = count_data_files(spark, path)
     n_rows = spark.read.parquet(path).count()
     return spark.createDataFrame([(written, n_rows)], "n_files int, n_rows bigint")
 
 
-HIVE_NULL = "__HIVE_DEFAULT_PARTITION__"
-
-
-def partition_paths(batch: DataFrame, cols: list[str]) -> DataFrame:
-    """Distinct ``a=x/b=y/`` paths a batch writes; a null value is spelled as Hive spells it."""
-    parts = [F.concat(F.lit(f"{c}="), F.coalesce(F.col(c).cast("string"), F.lit(HIVE_NULL)), F.lit("/"))
-             for c in cols]
-    return batch.select(*cols).distinct().select(F.concat(*parts).alias("part_path"))
-
-
 def touched_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     batch = read_table(spark, data_dir, "posting_events").where(F.col("seq") > 1)
     return partition_paths(batch, ["src_partition", "channel"])
