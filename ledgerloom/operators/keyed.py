@@ -287,20 +287,15 @@ def delete_keys(table: DataFrame, keys: DataFrame, key: str = KEY) -> DataFrame:
     return table.join(k, table[key] == k["_del_key"], "left_anti")
 
 
-def apply_change_log(table: DataFrame, changes: DataFrame, value_cols: Sequence[str],
-                     order_cols: Sequence[str], op_col: str = "op", upsert: str = "U",
-                     delete: str = "D", key: str = KEY,
-                     broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Apply a log of upserts and deletes to a keyed table, in ``order_cols`` order per key.
-
-    An upsert sets each value column that is not null in it and keeps the
-    old value where it is null. A delete removes the whole row. An upsert on
-    an unknown or removed key starts a new row whose other columns are null.
-
-    The whole log collapses in one aggregation per key: the last delete, the
-    last upsert, and per value column the last upsert where it is not null.
-    Only upserts after the last delete count, so nothing is replayed row by
-    row and the log may arrive in any order.
+def change_log_summary(changes: DataFrame, value_cols: Sequence[str], order_cols: Sequence[str],
+                       op_col: str = "op", upsert: str = "U", delete: str = "D",
+                       key: str = KEY) -> DataFrame:
+    """Collapse a log of upserts and deletes to one summary row per key.
+
+    The summary holds the last delete and last upsert (as ordering structs)
+    and, per value column, the last non-null upserted value with its
+    ordering. Summaries merge by taking maxima (:func:`merge_summaries`), so a
+    log may be summarized in any split and any order.
     """
     ordering = _ordering(order_cols)
     is_u = F.col(op_col) == upsert
@@ -309,15 +304,27 @@ def apply_change_log(table: DataFrame, changes: DataFrame, value_cols: Sequence[
     for c in value_cols:
         c_ord = F.when(is_u & F.col(c).isNotNull(), ordering)
         aggs += [F.max_by(F.col(c), c_ord).alias(c), F.max(c_ord).alias(f"_ord_{c}")]
-    log = require_keys(changes, key).groupBy(key).agg(*aggs)
+    return require_keys(changes, key).groupBy(key).agg(*aggs)
+
+
+def merge_summaries(a: DataFrame, b: DataFrame, value_cols: Sequence[str], key: str = KEY) -> DataFrame:
+    """Merge two change-log summaries as if their logs had been summarized together."""
+    aggs = [F.max("_last_d").alias("_last_d"), F.max("_last_u").alias("_last_u")]
+    for c in value_cols:
+        aggs += [F.max_by(F.col(c), F.col(f"_ord_{c}")).alias(c), F.max(f"_ord_{c}").alias(f"_ord_{c}")]
+    return a.unionByName(b).groupBy(key).agg(*aggs)
+
 
+def apply_summary(table: DataFrame, log: DataFrame, value_cols: Sequence[str], key: str = KEY,
+                  broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Apply a change-log summary to a keyed table (see :func:`apply_change_log`)."""
     had_delete = F.col("n._last_d").isNotNull()
     alive = F.col("n._last_u").isNotNull() & (~had_delete | (F.col("n._last_u") > F.col("n._last_d")))
 
     def changed(c):
-        after_delete = F.col(f"n._ord_{c}").isNotNull() & (
-            ~had_delete | (F.col(f"n._ord_{c}") > F.col("n._last_d")))
-        base = (F.col(f"o.{c}") if c in table.columns else F.lit(None))
+        c_ord = F.col(f"n._ord_{c}")
+        after_delete = c_ord.isNotNull() & (~had_delete | (c_ord > F.col("n._last_d")))
+        base = F.col(f"o.{c}") if c in table.columns else F.lit(None)
         return F.when(after_delete, F.col(f"n.{c}")).when(had_delete, F.lit(None)).otherwise(base)
 
     vals = {}
@@ -332,6 +339,25 @@ def apply_change_log(table: DataFrame, changes: DataFrame, value_cols: Sequence[
     return _merge(table, log, key, vals, alive, broadcast_limit)
 
 
+def apply_change_log(table: DataFrame, changes: DataFrame, value_cols: Sequence[str],
+                     order_cols: Sequence[str], op_col: str = "op", upsert: str = "U",
+                     delete: str = "D", key: str = KEY,
+                     broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Apply a log of upserts and deletes to a keyed table, in ``order_cols`` order per key.
+
+    An upsert sets each value column that is not null in it and keeps the
+    old value where it is null. A delete removes the whole row. An upsert on
+    an unknown or removed key starts a new row whose other columns are null.
+
+    The whole log collapses in one aggregation per key: the last delete, the
+    last upsert, and per value column the last upsert where it is not null.
+    Only upserts after the last delete count, so nothing is replayed row by
+    row and the log may arrive in any order.
+    """
+    log = change_log_summary(changes, value_cols, order_cols, op_col, upsert, delete, key)
+    return apply_summary(table, log, value_cols, key, broadcast_limit)
+
+
 def write_keyed(df: DataFrame, path: str, key: str = KEY, mode: str = "errorifexists") -> None:
     """Write a keyed table: range-partitioned and sorted by key, so prefix scans prune."""
     (df.repartitionByRange(F.col(key)).sortWithinPartitions(key)

@@ -47,20 +47,19 @@ def clean_lines(lines: DataFrame) -> DataFrame:
             .where(F.col("line") != ""))
 
 
-def validate_files(lines: DataFrame, controls: DataFrame) -> DataFrame:
-    """One row per file named by the lines or the controls.
-
-    Columns: file_name, has_control, body_count, trailer_value, expected,
-    status (MISSING_FILE, NO_COUNT, OK or COUNT_MISMATCH), plus the control
-    fields used: header_count, trailer_count, count_adjust.
-    """
+def file_parts(lines: DataFrame, controls: DataFrame) -> DataFrame:
+    """Per file: whether lines arrived, the non-empty line count, the last non-empty line, the control."""
     received = lines.groupBy("file_name").agg(F.lit(True).alias("_received"))
     stats = clean_lines(lines).groupBy("file_name").agg(
         F.count(F.lit(1)).alias("_n"), F.max_by("line", "line_no").alias("_last"))
     ctl = latest_controls(controls).select(
         "file_name", F.lit(True).alias("has_control"), "header_count", "trailer_count",
         "declared_count", "count_adjust")
-    files = received.join(stats, "file_name", "left").join(ctl, "file_name", "full_outer")
+    return received.join(stats, "file_name", "left").join(ctl, "file_name", "full_outer")
+
+
+def validation_from_parts(files: DataFrame) -> DataFrame:
+    """Statuses from per-file parts (see :func:`file_parts`); shared by batch and stream."""
     hc = F.coalesce(F.col("header_count"), F.lit(1))
     tc = F.coalesce(F.col("trailer_count"), F.lit(1))
     adj = F.coalesce(F.col("count_adjust"), F.lit(0))
@@ -80,6 +79,16 @@ def validate_files(lines: DataFrame, controls: DataFrame) -> DataFrame:
                  .otherwise("COUNT_MISMATCH")).drop("_missing")
 
 
+def validate_files(lines: DataFrame, controls: DataFrame) -> DataFrame:
+    """One row per file named by the lines or the controls.
+
+    Columns: file_name, has_control, body_count, trailer_value, expected,
+    status (MISSING_FILE, NO_COUNT, OK or COUNT_MISMATCH), plus the control
+    fields used: header_count, trailer_count, count_adjust.
+    """
+    return validation_from_parts(file_parts(lines, controls))
+
+
 VALIDATION_COLUMNS = ["file_name", "has_control", "body_count", "trailer_value", "expected", "status"]
 
 
