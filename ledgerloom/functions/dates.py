@@ -27,19 +27,18 @@ def parse_dd_mmm_yy(text) -> Column:
     """``dd-MMM-yy`` text to a DATE, or null when the text does not read.
 
     ``31-Feb-26`` is clamped to 2026-02-28; ``5-Jan-26``, ``20260105`` and
-    ``32-Jan-26`` are null.
+    ``32-Jan-26`` are null. The expression is kept small (one pattern test,
+    no repeated branches) so that it compiles to compact generated code.
     """
     t = _col(text)
     months = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
     month = F.array_position(months, F.upper(F.substring(t, 4, 3))).cast("int")
+    year = F.substring(t, 8, 2).try_cast("int") + F.lit(2000)
+    # First of the month; null for an unknown month (position 0).
+    first = F.try_make_timestamp(year, month, F.lit(1), F.lit(0), F.lit(0), F.lit(0)).cast("date")
     day = F.substring(t, 1, 2).try_cast("int")
-    year = F.lit(2000) + F.substring(t, 8, 2).try_cast("int")
-    ok = t.rlike(_DD_MMM_YY) & (month > 0) & day.between(1, 31)
-    # Every argument below is in range whatever the text, so nothing can raise.
-    first = F.make_date(F.when(ok, year).otherwise(F.lit(2000)),
-                        F.when(ok, month).otherwise(F.lit(1)), F.lit(1))
-    clamped = F.least(F.when(ok, day).otherwise(F.lit(1)), F.dayofmonth(F.last_day(first)))
-    return F.when(ok, F.date_add(first, clamped - 1))
+    clamped = F.least(day, F.dayofmonth(F.last_day(first)))
+    return F.when(t.rlike(_DD_MMM_YY) & (day >= 1), F.date_add(first, clamped - 1))
 
 
 def parse_yyyymmdd(text) -> Column:

@@ -168,8 +168,13 @@ def hourly_posting_volume(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_events"), F.sum("amount_cents").alias("amount_cents"))
 
 
-def approx_distinct_accounts_per_day(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct accounts per business day; ``rsd`` 1% keeps every day well within 5%."""
+def approx_distinct_accounts_per_day(spark: SparkSession, data_dir: str, rsd: float = 0.015) -> DataFrame:
+    """HyperLogLog++ distinct accounts per business day.
+
+    ``rsd`` 1.5% gives 2^13 registers (standard error about 1.15%), so a 5%
+    error is over four standard errors away on every day, while each partial
+    aggregate stays a few kilobytes per day. No (day, account) pair is shuffled.
+    """
     pe = read_table(spark, data_dir, "posting_events")
     d = pe.select(parse_dd_mmm_yy("bus_date").alias("bus_dt"), "acct_key").where(F.col("bus_dt").isNotNull())
     return d.groupBy("bus_dt").agg(F.approx_count_distinct("acct_key", rsd).cast("double").alias("approx_accounts"))
