@@ -38,7 +38,7 @@ def parse_dd_mmm_yy(text) -> Column:
     first = F.try_make_timestamp(year, month, F.lit(1), F.lit(0), F.lit(0), F.lit(0)).cast("date")
     day = F.substring(t, 1, 2).try_cast("int")
     clamped = F.least(day, F.dayofmonth(F.last_day(first)))
-    return F.when(t.rlike(_DD_MMM_YY) & (day >= 1), F.date_add(first, clamped - 1))
+    return F.when(t.rlike(_DD_MMM_YY) & day.between(1, 31), F.date_add(first, clamped - 1))
 
 
 def parse_yyyymmdd(text) -> Column:
