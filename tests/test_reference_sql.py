@@ -1,0 +1,127 @@
+"""Each job with reference SQL matches it at the smallest scale and on the odd tables.
+
+Approximate jobs are checked against their stated error bounds instead.
+"""
+
+import datetime as dt
+import decimal
+import glob
+import math
+import os
+
+import duckdb
+import pytest
+
+from ledgerloom.plans import (feeds, feeds_sql, fx, fx_sql, mainframe, mainframe_sql, positions, positions_sql,
+                              postings, postings_sql, statements, statements_sql, upkeep)
+
+JOBS = [
+    (positions.eod_position_load, positions_sql.EOD_POSITION_LOAD_SQL),
+    (positions.keyed_full_scan, positions_sql.KEYED_FULL_SCAN_SQL),
+    (positions.keyed_filtered_scan, positions_sql.KEYED_FILTERED_SCAN_SQL),
+    (positions.keyed_filtered_scan_strict, positions_sql.KEYED_FILTERED_SCAN_STRICT_SQL),
+    (positions.keyed_prefix_scan, positions_sql.KEYED_PREFIX_SCAN_SQL),
+    (positions.keyed_prefix_key_scan, positions_sql.KEYED_PREFIX_KEY_SCAN_SQL),
+    (positions.schema_on_read_projection, positions_sql.SCHEMA_ON_READ_PROJECTION_SQL),
+    (positions.bulk_key_lookup, positions_sql.BULK_KEY_LOOKUP_SQL),
+    (positions.bulk_key_lookup_hits_only, positions_sql.BULK_KEY_LOOKUP_HITS_ONLY_SQL),
+    (positions.prefix_set_join, positions_sql.PREFIX_SET_JOIN_SQL),
+    (positions.prefix_value_join, positions_sql.PREFIX_VALUE_JOIN_SQL),
+    (positions.keyed_put_merge, positions_sql.KEYED_PUT_MERGE_SQL),
+    (positions.keyed_column_upsert, positions_sql.KEYED_COLUMN_UPSERT_SQL),
+    (positions.keyed_row_replace, positions_sql.KEYED_ROW_REPLACE_SQL),
+    (positions.keyed_delete_by_key, positions_sql.KEYED_DELETE_BY_KEY_SQL),
+    (positions.position_change_compaction, positions_sql.POSITION_CHANGE_COMPACTION_SQL),
+    (positions.mapped_projection, positions_sql.MAPPED_PROJECTION_SQL),
+    (positions.select_by_type, positions_sql.SELECT_BY_TYPE_SQL),
+    (postings.eod_transaction_load, postings_sql.EOD_TRANSACTION_LOAD_SQL),
+    (postings.transaction_index_build, postings_sql.TRANSACTION_INDEX_BUILD_SQL),
+    (postings.posting_latest_version, postings_sql.POSTING_LATEST_VERSION_SQL),
+    (postings.daily_account_net_movement, postings_sql.DAILY_ACCOUNT_NET_MOVEMENT_SQL),
+    (postings.running_account_balance, postings_sql.RUNNING_ACCOUNT_BALANCE_SQL),
+    (postings.late_posting_report, postings_sql.LATE_POSTING_REPORT_SQL),
+    (postings.hourly_posting_volume, postings_sql.HOURLY_POSTING_VOLUME_SQL),
+    (postings.top_accounts_by_turnover, postings_sql.TOP_ACCOUNTS_BY_TURNOVER_SQL),
+    (postings.account_segment_summary, postings_sql.ACCOUNT_SEGMENT_SUMMARY_SQL),
+    (postings.dormant_account_postings, postings_sql.DORMANT_ACCOUNT_POSTINGS_SQL),
+    (postings.redelivery_report, postings_sql.REDELIVERY_REPORT_SQL),
+    (postings.date_to_epoch, postings_sql.DATE_TO_EPOCH_SQL),
+    (postings.row_key_derivation, postings_sql.ROW_KEY_DERIVATION_SQL),
+    (postings.transaction_domain_routing, postings_sql.TRANSACTION_DOMAIN_ROUTING_SQL),
+    (postings.parquet_scan, postings_sql.PARQUET_SCAN_SQL),
+    (postings.output_size_estimate, postings_sql.OUTPUT_SIZE_ESTIMATE_SQL),
+    (postings.touched_partitions, postings_sql.TOUCHED_PARTITIONS_SQL),
+    (feeds.feed_file_validation, feeds_sql.FEED_FILE_VALIDATION_SQL),
+    (feeds.delimited_feed_landing, feeds_sql.DELIMITED_FEED_LANDING_SQL),
+    (feeds.fixed_width_feed_landing, feeds_sql.FIXED_WIDTH_FEED_LANDING_SQL),
+    (feeds.feed_control_reconciliation, feeds_sql.FEED_CONTROL_RECONCILIATION_SQL),
+    (mainframe.mainframe_position_decode, mainframe_sql.MAINFRAME_POSITION_DECODE_SQL),
+    (mainframe.mainframe_txn_array_decode, mainframe_sql.MAINFRAME_TXN_ARRAY_DECODE_SQL),
+    (mainframe.position_domain_routing, mainframe_sql.POSITION_DOMAIN_ROUTING_SQL),
+    (mainframe.position_mainframe_reconciliation, mainframe_sql.POSITION_MAINFRAME_RECONCILIATION_SQL),
+    (statements.statement_xml_load, statements_sql.STATEMENT_XML_LOAD_SQL),
+    (statements.statement_account_totals, statements_sql.STATEMENT_ACCOUNT_TOTALS_SQL),
+    (fx.fx_rate_load, fx_sql.FX_RATE_LOAD_SQL),
+    (fx.fx_rate_carry_forward, fx_sql.FX_RATE_CARRY_FORWARD_SQL),
+    (fx.usd_daily_totals, fx_sql.USD_DAILY_TOTALS_SQL),
+    (upkeep.landing_retention_cleanup, fx_sql.LANDING_RETENTION_CLEANUP_SQL),
+    (upkeep.avro_schema_inventory, fx_sql.AVRO_SCHEMA_INVENTORY_SQL),
+]
+
+
+def _duck(folder):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in glob.glob(os.path.join(folder, "*.parquet")):
+        con.execute(f"CREATE VIEW {os.path.basename(path)[:-8]} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _canon(v):
+    if isinstance(v, float):
+        return round(v, 6)
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 6)
+    if isinstance(v, dt.datetime):
+        return (v.astimezone(dt.timezone.utc).replace(tzinfo=None) if v.tzinfo else v).isoformat()
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    if isinstance(v, (list, tuple)):
+        return tuple(_canon(x) for x in v)
+    return v
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
+def test_job_matches_reference_sql(spark, folder, job, sql):
+    d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    df = job(spark, d)
+    cur = _duck(d).execute(sql)
+    assert df.columns == [c[0] for c in cur.description]
+    got = sorted((tuple(_canon(x) for x in r) for r in df.collect()), key=repr)
+    want = sorted((tuple(_canon(x) for x in r) for r in cur.fetchall()), key=repr)
+    assert got == want
+
+
+def test_approx_distinct_within_five_percent(spark):
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    got = {r["bus_dt"]: r["approx_accounts"] for r in postings.approx_distinct_accounts_per_day(spark, d).collect()}
+    exact = dict(_duck(d).execute(f"""SELECT {postings_sql.BUS_DT} AS d, count(DISTINCT acct_key)
+        FROM posting_events WHERE {postings_sql.BUS_DT} IS NOT NULL GROUP BY 1""").fetchall())
+    assert set(got) == set(exact)
+    assert all(abs(got[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+def test_quantiles_within_rank_error(spark):
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    got = {r["txn_type"]: (r["p50"], r["p99"]) for r in postings.approx_amount_quantiles(spark, d).collect()}
+    con = _duck(d)
+    groups = con.execute("""SELECT upper(trim(txn_type, ' ')) AS t, list(amount_cents ORDER BY amount_cents)
+        FROM (SELECT DISTINCT * FROM posting_events) WHERE amount_cents IS NOT NULL GROUP BY 1""").fetchall()
+    assert set(got) == {g[0] for g in groups}
+    for t, values in groups:
+        n = len(values)
+        for q, v in zip((0.5, 0.99), got[t]):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n + 1
