@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import date_text_to_epoch, parse_dd_mmm_yy, utc_midnight_epoch
 from ledgerloom.functions.keys import joined_key, padded_key
 from ledgerloom.operators import keyed
-from ledgerloom.operators.routing import route, write_routed
+from ledgerloom.operators.routing import DomainSpec, SourceSpec, run_domain, write_routed
 from ledgerloom.operators.versions import current_postings, distinct_messages, top_per_group
 from ledgerloom.plans.tables import read_table
 from ledgerloom.session import new_work_dir
@@ -258,11 +258,16 @@ def transaction_main_rule() -> Column:
             & parse_dd_mmm_yy("bus_date").isNotNull())
 
 
+# The transaction domain: postings projected to the account key, routed to main or error.
+TRANSACTION_DOMAIN = DomainSpec(
+    "transaction", (SourceSpec("posting_events", ("event_id", "acct_key", "amount_cents", "bus_date")),),
+    "position_main", "position_error", ("event_id", "acct_key"))
+
+
 def transaction_domain_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route every posting to position_main or position_error; both written in one pass."""
-    pe = read_table(spark, data_dir, "posting_events")
-    routed = route(pe.select("event_id", "acct_key", transaction_main_rule().alias("_ok")),
-                   F.col("_ok"), "position_main", "position_error").drop("_ok")
+    routed = run_domain(TRANSACTION_DOMAIN, {"posting_events": read_table(spark, data_dir, "posting_events")},
+                        lambda t: t["posting_events"], transaction_main_rule())
     out = new_work_dir(spark, "transaction_routing")
     write_routed(routed, out)
     return spark.read.parquet(out).select("event_id", "acct_key", "destination")
