@@ -162,13 +162,18 @@ def keyed_row_replace(spark: SparkSession, data_dir: str) -> DataFrame:
         t, c, POSITION_VALUES, CHANGE_ORDER)).table
 
 
+def delete_by_key(spark: SparkSession, positions: DataFrame, keys: DataFrame, out_path: str) -> LoadReport:
+    """Delete the listed keys into a new table; the report counts the keys given, repeats included."""
+    counted, obs = _counted(keys, "deleted_keys_given")
+    table = _write_and_read(spark, keyed.delete_keys(positions, counted), out_path)
+    return LoadReport(table, out_path, int(obs.get.get("rows", 0)))
+
+
 def keyed_delete_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the keys of the change table's delete rows."""
-    positions = read_table(spark, data_dir, "positions")
     keys = read_table(spark, data_dir, "position_changes").where(F.col("op") == "D").select("rowkey")
-    counted, obs = _counted(keys, "deleted_keys_given")
-    out = new_work_dir(spark, "delete_by_key")
-    return _write_and_read(spark, keyed.delete_keys(positions, counted), out)
+    return delete_by_key(spark, read_table(spark, data_dir, "positions"), keys,
+                         new_work_dir(spark, "delete_by_key")).table
 
 
 # ------------------------------------------------------------- change batches

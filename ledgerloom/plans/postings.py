@@ -121,17 +121,20 @@ def running_balance(txns: DataFrame, groups: list[str], ts: str, tie: str, amoun
                     block_seconds: int = 3600) -> DataFrame:
     """Running sum of ``amount`` per group in (``ts``, ``tie``) order, without one task per group.
 
-    Rows are cut into time blocks of ``block_seconds``. A running sum is taken
-    inside each (group, block); block totals are summed cumulatively per
-    group over the small block table; each row adds its block's offset. A
-    group holding a third of all rows still spreads over many tasks.
+    Rows are cut into time blocks of ``block_seconds``. A running sum and the
+    block total are taken in one window pass per (group, block); block totals
+    are summed cumulatively per group over the small block table; each row
+    adds its block's offset. A group holding a third of all rows still spreads
+    over many tasks, and the rows are shuffled once.
     """
-    block = F.floor(F.unix_micros(F.col(ts)) / (block_seconds * 1_000_000)).alias("_block")
-    b = txns.withColumn("_block", block)
+    block = F.floor(F.unix_micros(F.col(ts)) / (block_seconds * 1_000_000))
     keys = [*groups, "_block"]
     inner = Window.partitionBy(*keys).orderBy(ts, tie).rowsBetween(Window.unboundedPreceding, 0)
-    b = b.withColumn("_in_block", F.sum(amount).over(inner))
-    totals = b.groupBy(*keys).agg(F.sum(amount).alias("_block_total"))
+    whole = Window.partitionBy(*keys)
+    b = (txns.withColumn("_block", block)
+         .withColumn("_in_block", F.sum(amount).over(inner))
+         .withColumn("_block_total", F.sum(amount).over(whole)))
+    totals = b.groupBy(*keys).agg(F.max("_block_total").alias("_block_total"))
     before = Window.partitionBy(*groups).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_offset", F.coalesce(F.sum("_block_total").over(before), F.lit(0)))
     offsets = offsets.select(*[F.col(k).alias(f"_o{k}") for k in keys], "_offset")

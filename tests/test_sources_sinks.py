@@ -149,3 +149,10 @@ def test_partial_record_fails(spark):
     files = spark.createDataFrame([("f", b"x" * 52)], "file_name string, content binary")
     with pytest.raises(Exception, match="partial record"):
         split_fixed_records(files, 51, 2).collect()
+
+
+def test_overwrite_refuses_folder_being_read(spark, scratch):
+    spark.range(3).write.parquet(scratch)
+    with pytest.raises(ValueError, match="new location"):
+        write_parquet(spark.read.parquet(scratch), scratch)
+    assert spark.read.parquet(scratch).count() == 3
