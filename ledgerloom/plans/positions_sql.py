@@ -122,3 +122,23 @@ QUALIFY row_number() OVER (PARTITION BY batch_id, rowkey ORDER BY seq DESC, chan
 MAPPED_PROJECTION_SQL = "SELECT acct_key, posn_as_of_dt FROM positions"
 
 SELECT_BY_TYPE_SQL = "SELECT posn_as_of_dt, qty, mkt_val_cents FROM positions"
+
+# After each batch: the changes of that batch and all earlier ones applied, rows counted, qty summed.
+POSITION_BATCH_REPLAY_SQL = """
+WITH b AS (SELECT DISTINCT batch_id AS b FROM position_changes),
+ch AS (SELECT DISTINCT * FROM position_changes),
+r AS (SELECT b.b, ch.*, row_number() OVER (PARTITION BY b.b, ch.rowkey ORDER BY ch.seq, ch.change_id) AS pos
+      FROM b JOIN ch ON ch.batch_id <= b.b),
+d AS (SELECT b, rowkey, max(pos) FILTER (WHERE op = 'D') AS last_d, max(pos) FILTER (WHERE op = 'U') AS last_u
+      FROM r GROUP BY b, rowkey),
+u AS (SELECT r.b, r.rowkey, arg_max(r.qty, r.pos) FILTER (WHERE r.qty IS NOT NULL) AS qty
+      FROM r JOIN d ON d.b = r.b AND d.rowkey = r.rowkey
+      WHERE r.op = 'U' AND (d.last_d IS NULL OR r.pos > d.last_d) GROUP BY r.b, r.rowkey),
+t AS (SELECT b.b, p.rowkey, p.qty FROM b, positions p
+      WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.b = b.b AND d.rowkey = p.rowkey)
+      UNION ALL
+      SELECT d.b, d.rowkey, coalesce(u.qty, CASE WHEN d.last_d IS NULL THEN p.qty END)
+      FROM d LEFT JOIN u ON u.b = d.b AND u.rowkey = d.rowkey LEFT JOIN positions p ON p.rowkey = d.rowkey
+      WHERE d.last_u IS NOT NULL AND (d.last_d IS NULL OR d.last_u > d.last_d))
+SELECT b AS batch_id, count(*) AS n_rows, sum(qty)::BIGINT AS qty_total FROM t GROUP BY b
+"""
