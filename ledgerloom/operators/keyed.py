@@ -358,7 +358,15 @@ def apply_change_log(table: DataFrame, changes: DataFrame, value_cols: Sequence[
     return apply_summary(table, log, value_cols, key, broadcast_limit)
 
 
-def write_keyed(df: DataFrame, path: str, key: str = KEY, mode: str = "errorifexists") -> None:
-    """Write a keyed table: range-partitioned and sorted by key, so prefix scans prune."""
-    (df.repartitionByRange(F.col(key)).sortWithinPartitions(key)
-     .write.mode(mode).parquet(path))
+def write_keyed(df: DataFrame, path: str, key: str = KEY, mode: str = "errorifexists",
+                resort: bool = True) -> None:
+    """Write a keyed table sorted by key, so prefix scans prune on Parquet statistics.
+
+    ``resort`` range-partitions the whole table by key (a shuffle): right for
+    a table built from scratch. A table produced by a mutation of a sorted
+    table (``resort=False``) keeps its partitioning: stored rows stream
+    through the merge in order, new keys land in a few extra files, and only
+    a sort within each partition is needed, with no shuffle.
+    """
+    out = df.repartitionByRange(F.col(key)) if resort else df
+    out.sortWithinPartitions(key).write.mode(mode).parquet(path)

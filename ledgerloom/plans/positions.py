@@ -38,8 +38,9 @@ def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
-def _write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    keyed.write_keyed(df, path)
+def _write_and_read(spark: SparkSession, df: DataFrame, path: str, resort: bool = False) -> DataFrame:
+    """Write a mutated keyed table (kept in its stored order) and read it back."""
+    keyed.write_keyed(df, path, resort=resort)
     return spark.read.parquet(path)
 
 
@@ -191,30 +192,36 @@ def replay_batches(spark: SparkSession, positions: DataFrame, changes: DataFrame
                    root: str) -> DataFrame:
     """Apply change batches in ascending ``batch_id`` order, each on the table the last one left.
 
-    Each batch's table is written to ``<root>/batch_id=<n>``; Spark's
-    ``_SUCCESS`` marker says it is complete. A rerun with the same ``root``
-    resumes at the first batch without a marker. Returns one row per batch:
+    Each batch's table goes to its own attempt folder under
+    ``<root>/batch_id=<n>`` with a commit marker once complete. A rerun with
+    the same ``root`` skips committed batches and resumes at the first batch
+    without a marker; nothing is overwritten. Returns one row per batch:
     ``batch_id``, ``n_rows`` and ``qty_total`` of the table after it, measured
-    while the table is written.
+    by an observation while the table is written (no extra pass).
     """
+    from ledgerloom.streaming.batches import VersionedBatchWriter
+
+    measured: dict[int, tuple] = {}
+
+    def step(prev, batch, batch_id, write) -> None:
+        base = prev["positions"] if prev else positions
+        new = keyed.apply_change_log(base, batch, POSITION_VALUES, CHANGE_ORDER).select(*positions.columns)
+        obs = Observation(f"replay_batch_{batch_id}")
+        new = new.observe(obs, F.count(F.lit(1)).alias("rows"), F.sum("qty").alias("qty"))
+        write("positions", new.sortWithinPartitions("rowkey"))
+        measured[batch_id] = (obs.get.get("rows", 0), obs.get.get("qty"))
+
+    writer = VersionedBatchWriter(spark, root, ["positions"], step)
     batch_ids = [r[0] for r in changes.select("batch_id").distinct().orderBy("batch_id").collect()]
-    current, stats = positions, []
+    stats = []
     for b in batch_ids:
-        path = f"{root}/batch_id={b}"
-        if not path_exists(spark, f"{path}/_SUCCESS"):
-            batch = changes.where(F.col("batch_id") == b)
-            new = keyed.apply_change_log(current, batch, POSITION_VALUES, CHANGE_ORDER)
-            keyed.write_keyed(new.select(*positions.columns), path, mode="overwrite")
-        current = spark.read.parquet(path)
-        stats.append(current.agg(F.lit(b).cast("long").alias("batch_id"),
-                                 F.count(F.lit(1)).alias("n_rows"),
-                                 F.sum("qty").alias("qty_total")))
-    if not stats:
-        return spark.createDataFrame([], "batch_id bigint, n_rows bigint, qty_total bigint")
-    out = stats[0]
-    for s in stats[1:]:
-        out = out.unionByName(s)
-    return out
+        writer(changes.where(F.col("batch_id") == b), b)
+        if b not in measured:
+            t = writer.latest(before=b + 1)["positions"]
+            s = t.agg(F.count(F.lit(1)).alias("rows"), F.sum("qty").alias("qty")).first()
+            measured[b] = (s["rows"], s["qty"])
+        stats.append((b, *measured[b]))
+    return spark.createDataFrame(stats, "batch_id bigint, n_rows bigint, qty_total bigint")
 
 
 def position_batch_replay(spark: SparkSession, data_dir: str) -> DataFrame:

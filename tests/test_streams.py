@@ -52,3 +52,19 @@ def test_balance_stream_equals_batch(spark, scratch):
     w(msgs.where("event_id < 3"), 1)
     got = rows(balances_view(w.latest()["balances"]))
     assert got == sorted([("A", "USD", 2, 50), ("B", None, 1, -5)], key=repr)
+
+
+def test_replay_resumes_after_a_stop(spark, scratch):
+    from ledgerloom.plans.positions import replay_batches
+
+    base = spark.createDataFrame([("A1#1", "A1", 1, "P", 10, 100, "USD", "open", "x")], POSITIONS)
+    changes = _changes(spark)
+    first = rows(replay_batches(spark, base, changes.where("batch_id = 1"), scratch))
+    again = rows(replay_batches(spark, base, changes, scratch))
+    fresh = rows(replay_batches(spark, base, changes, scratch + "_fresh"))
+    assert first == [fresh[0]] and again == fresh
+    # Batches apply one after another: batch 2's delete of A1#1 comes after batch 1's upsert,
+    # although its seq is lower.
+    after1 = keyed.apply_change_log(base, changes.where("batch_id = 1"), POSITION_VALUES, CHANGE_ORDER)
+    after2 = keyed.apply_change_log(after1, changes.where("batch_id = 2"), POSITION_VALUES, CHANGE_ORDER)
+    assert fresh[-1][1:] == (after2.count(), after2.agg(F.sum("qty")).first()[0])
