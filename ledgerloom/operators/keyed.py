@@ -177,7 +177,7 @@ def _merge(table: DataFrame, changes: DataFrame, key: str, values: dict[str, Col
     """Combine each stored row (struct ``o``) with its key's change record (struct ``n``).
 
     ``changes`` holds at most one row per key. ``values`` gives each output
-    column as an expression over ``o.*`` and ``n.*``; ``n._hit`` is true
+    column as an expression (a Column or SQL text) over ``o.*`` and ``n.*``; ``n._hit`` is true
     where the key has a change record and null elsewhere, and ``o`` is null for
     a key the table lacks. Changed rows where ``keep`` is false are dropped.
 
@@ -191,8 +191,8 @@ def _merge(table: DataFrame, changes: DataFrame, key: str, values: dict[str, Col
     n = changes.select(F.col(key).alias("_k"),
                        F.struct(*[F.col(f"`{c}`") for c in changes.columns], F.lit(True).alias("_hit")).alias("n"))
     out_cols = [F.coalesce(F.col(f"o.{key}"), F.col(f"n.{key}")).alias(key)] + [
-        v.alias(c) for c, v in values.items() if c != key]
-    keep_rows = F.col("n._hit").isNull() | (F.lit(True) if keep is None else keep)
+        _expr(v).alias(c) for c, v in values.items() if c != key]
+    keep_rows = F.col("n._hit").isNull() | (F.lit(True) if keep is None else _expr(keep))
     if estimated_bytes(changes) <= broadcast_limit:
         stored = o.join(F.broadcast(n), "_k", "left")
         present = table.select(F.col(key).alias("_k")).join(F.broadcast(n.select("_k")), "_k", "left_semi")
@@ -204,6 +204,19 @@ def _merge(table: DataFrame, changes: DataFrame, key: str, values: dict[str, Col
     return merged.where(keep_rows).select(*out_cols)
 
 
+def _expr(e) -> Column:
+    return F.expr(e) if isinstance(e, str) else e
+
+
+def _q(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _ordering(order_cols: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in order_cols])
 
@@ -297,45 +310,49 @@ def change_log_summary(changes: DataFrame, value_cols: Sequence[str], order_cols
     ordering. Summaries merge by taking maxima (:func:`merge_summaries`), so a
     log may be summarized in any split and any order.
     """
-    ordering = _ordering(order_cols)
-    is_u = F.col(op_col) == upsert
-    is_d = F.col(op_col) == delete
-    aggs = [F.max(F.when(is_d, ordering)).alias("_last_d"), F.max(F.when(is_u, ordering)).alias("_last_u")]
+    ordering = "struct(" + ", ".join(_q(c) for c in order_cols) + ")"
+    is_u = f"{_q(op_col)} = {_sql_text(upsert)}"
+    is_d = f"{_q(op_col)} = {_sql_text(delete)}"
+    aggs = [f"max(CASE WHEN {is_d} THEN {ordering} END) AS _last_d",
+            f"max(CASE WHEN {is_u} THEN {ordering} END) AS _last_u"]
     for c in value_cols:
-        c_ord = F.when(is_u & F.col(c).isNotNull(), ordering)
-        aggs += [F.max_by(F.col(c), c_ord).alias(c), F.max(c_ord).alias(f"_ord_{c}")]
-    return require_keys(changes, key).groupBy(key).agg(*aggs)
+        c_ord = f"CASE WHEN {is_u} AND {_q(c)} IS NOT NULL THEN {ordering} END"
+        aggs += [f"max_by({_q(c)}, {c_ord}) AS {_q(c)}", f"max({c_ord}) AS {_q('_ord_' + c)}"]
+    return require_keys(changes, key).groupBy(key).agg(*[F.expr(a) for a in aggs])
 
 
 def merge_summaries(a: DataFrame, b: DataFrame, value_cols: Sequence[str], key: str = KEY) -> DataFrame:
     """Merge two change-log summaries as if their logs had been summarized together."""
-    aggs = [F.max("_last_d").alias("_last_d"), F.max("_last_u").alias("_last_u")]
+    aggs = ["max(_last_d) AS _last_d", "max(_last_u) AS _last_u"]
     for c in value_cols:
-        aggs += [F.max_by(F.col(c), F.col(f"_ord_{c}")).alias(c), F.max(f"_ord_{c}").alias(f"_ord_{c}")]
-    return a.unionByName(b).groupBy(key).agg(*aggs)
+        o = _q("_ord_" + c)
+        aggs += [f"max_by({_q(c)}, {o}) AS {_q(c)}", f"max({o}) AS {o}"]
+    return a.unionByName(b).groupBy(key).agg(*[F.expr(x) for x in aggs])
 
 
 def apply_summary(table: DataFrame, log: DataFrame, value_cols: Sequence[str], key: str = KEY,
                   broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Apply a change-log summary to a keyed table (see :func:`apply_change_log`)."""
-    had_delete = F.col("n._last_d").isNotNull()
-    alive = F.col("n._last_u").isNotNull() & (~had_delete | (F.col("n._last_u") > F.col("n._last_d")))
+    """Apply a change-log summary to a keyed table (see :func:`apply_change_log`).
 
-    def changed(c):
-        c_ord = F.col(f"n._ord_{c}")
-        after_delete = c_ord.isNotNull() & (~had_delete | (c_ord > F.col("n._last_d")))
-        base = F.col(f"o.{c}") if c in table.columns else F.lit(None)
-        return F.when(after_delete, F.col(f"n.{c}")).when(had_delete, F.lit(None)).otherwise(base)
+    The per-column rules are SQL text, so building the plan costs one parse
+    per column however many columns the table has.
+    """
+    alive = "n._last_u IS NOT NULL AND (n._last_d IS NULL OR n._last_u > n._last_d)"
 
-    vals = {}
+    def changed(c: str, base: str) -> str:
+        o = "n." + _q("_ord_" + c)
+        return (f"CASE WHEN {o} IS NOT NULL AND (n._last_d IS NULL OR {o} > n._last_d) THEN n.{_q(c)} "
+                f"WHEN n._last_d IS NOT NULL THEN NULL ELSE {base} END")
+
+    vals: dict[str, str] = {}
     for c in table.columns:
+        stored = "o." + _q(c)
         if c in value_cols:
-            vals[c] = F.when(F.col("n._hit"), changed(c)).otherwise(F.col(f"o.{c}"))
+            vals[c] = f"CASE WHEN n._hit THEN {changed(c, stored)} ELSE {stored} END"
         else:
-            vals[c] = F.when(F.col("n._hit") & had_delete, F.lit(None).cast(table.schema[c].dataType)) \
-                .otherwise(F.col(f"o.{c}"))
+            vals[c] = f"CASE WHEN n._hit AND n._last_d IS NOT NULL THEN NULL ELSE {stored} END"
     for c in value_cols:
-        vals.setdefault(c, changed(c))
+        vals.setdefault(c, changed(c, "NULL"))
     return _merge(table, log, key, vals, alive, broadcast_limit)
 
 

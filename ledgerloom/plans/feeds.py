@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -202,10 +203,18 @@ def split_fixed_width(body: DataFrame) -> DataFrame:
 
 
 def land_split(spark: SparkSession, split: DataFrame, schema: T.StructType, out_dir: str) -> DataFrame:
-    """Write good rows partitioned by bus_date and bad lines to quarantine; return the good rows."""
+    """Write good rows partitioned by bus_date and bad lines to quarantine; return the good rows.
+
+    The split lines are computed once and kept (memory, spilling to disk) for
+    both writes.
+    """
     good_path, bad_path = f"{out_dir}/landed", f"{out_dir}/quarantine"
-    split.where("_good").select(*schema.names).write.partitionBy("bus_date").parquet(good_path)
-    split.where(~F.col("_good")).select("file_name", "line_no", "line").write.parquet(bad_path)
+    kept = split.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        kept.where("_good").select(*schema.names).write.partitionBy("bus_date").parquet(good_path)
+        kept.where(~F.col("_good")).select("file_name", "line_no", "line").write.parquet(bad_path)
+    finally:
+        kept.unpersist()
     return spark.read.schema(schema).parquet(good_path).select(*schema.names)
 
 
