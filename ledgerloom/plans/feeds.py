@@ -33,7 +33,7 @@ OK = "OK"
 def name_part(file_name, i: int) -> Column:
     """The ``i``-th (1-based) ``_``-separated part of a feed file name."""
     c = F.col(file_name) if isinstance(file_name, str) else file_name
-    return F.element_at(F.split(c, "_"), i)
+    return F.try_element_at(F.split(c, "_"), F.lit(i))
 
 
 def latest_controls(controls: DataFrame) -> DataFrame:
@@ -173,16 +173,16 @@ FIXED_WIDTH_SCHEMA = T.StructType([
 def split_delimited(body: DataFrame, sep: str = "|") -> DataFrame:
     """Split delimited transaction lines into typed fields; ``_good`` says whether the line parsed."""
     f = F.split(F.col("line"), "\\" + sep if sep in r"|.^$*+?()[]{}\\" else sep, -1)
-    amount_text = f.getItem(4)
+    amount_text = F.get(f, 4)
     amount = F.when(amount_text.rlike(AMOUNT), amount_text.try_cast(T.DecimalType(18, 2)))
-    txn_date = parse_yyyymmdd(f.getItem(1))
+    txn_date = parse_yyyymmdd(F.get(f, 1))
     good = (F.size(f) == 7) & txn_date.isNotNull() & amount.isNotNull()
-    ccy = f.getItem(5)
+    ccy = F.get(f, 5)
     return body.select(
         "file_name", "line_no", name_part("file_name", 3).alias("bus_date"),
-        f.getItem(0).alias("acct_key"), txn_date.alias("txn_date"), f.getItem(2).alias("ref"),
-        f.getItem(3).alias("txn_type"), amount.alias("amount"),
-        F.when(ccy != "", ccy).alias("ccy"), f.getItem(6).alias("narrative"),
+        F.get(f, 0).alias("acct_key"), txn_date.alias("txn_date"), F.get(f, 2).alias("ref"),
+        F.get(f, 3).alias("txn_type"), amount.alias("amount"),
+        F.when(ccy != "", ccy).alias("ccy"), F.get(f, 6).alias("narrative"),
         F.coalesce(good, F.lit(False)).alias("_good"), "line")
 
 

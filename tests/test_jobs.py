@@ -121,3 +121,24 @@ def test_schema_inventory_groups(spark):
         "path string, is_dir boolean, avro_schema string")
     got = {r["schema_json"]: (r["n_files"], r["paths"]) for r in schema_inventory(listing).collect()}
     assert got == {"s1": (2, ["/l/a.avro", "/l/b.avro"]), "s2": (1, ["/l/c.avro"]), None: (1, ["/l/d.avro"])}
+
+
+def test_bad_delimited_and_fixed_lines_are_quarantined(spark):
+    from ledgerloom.plans.feeds import split_delimited, split_fixed_width
+
+    # Made-up feed lines: one good, one short, one with a bad date, one with three decimals.
+    body = spark.createDataFrame([
+        ("P_TRAN_20260105_1.dat", 2, "0010000000000|20260105|R1|DEBIT|-12.50||rent"),
+        ("P_TRAN_20260105_1.dat", 3, "0010000000000|20260105|R2"),
+        ("P_TRAN_20260105_1.dat", 4, "0010000000000|20260230|R3|DEBIT|1.00|USD|x"),
+        ("P_TRAN_20260105_1.dat", 5, "0010000000000|20260105|R4|DEBIT|1.005|USD|x"),
+        ("NONAME", 6, "")], LINES)
+    out = {r["line_no"]: r for r in split_delimited(body).collect()}
+    assert [n for n, r in sorted(out.items()) if r["_good"]] == [2]
+    assert out[2]["ccy"] is None and str(out[2]["amount"]) == "-12.50" and out[6]["bus_date"] is None
+    fixed = spark.createDataFrame([
+        ("P_POSN_20260105_1.dat", 2, "0010000000000" + "20260105" + "         -12" + "           1234" + "USD"),
+        ("P_POSN_20260105_1.dat", 3, "0010000000000" + "20260105" + "        1 2 " + "           1234" + "USD"),
+        ("P_POSN_20260105_1.dat", 4, "short")], LINES)
+    got = {r["line_no"]: (r["_good"], r["qty"]) for r in split_fixed_width(fixed).collect()}
+    assert got == {2: (True, -12), 3: (True, 12), 4: (False, None)}
