@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the feed jobs return."""
+"""Expected-result SQL (DuckDB dialect) stating what the feed jobs return."""
 
 _FILES = r"""
 l AS (SELECT DISTINCT file_name, line_no, regexp_replace(line, '\r$', '') AS line FROM feed_lines),

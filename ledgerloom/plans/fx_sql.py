@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for FX, upkeep and load-chain jobs."""
+"""Expected-result SQL (DuckDB dialect) for FX, upkeep and load-chain jobs."""
 
 from ledgerloom.plans.postings_sql import VALID, bus_dt_sql
 

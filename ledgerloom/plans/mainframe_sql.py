@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the mainframe jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the mainframe jobs return.
 
 Bytes are read through ``hex``; code page 037 text goes through a lookup list
 of the 256 characters, computed from Python's codec.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the position jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the position jobs return.
 
 Each constant runs over the tables registered as views under their names, and
 the tests compare the Spark job with it.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the posting jobs return."""
+"""Expected-result SQL (DuckDB dialect) stating what the posting jobs return."""
 
 
 def bus_dt_sql(col: str) -> str:

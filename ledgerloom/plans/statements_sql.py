@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for statements, reading the XML text with regular expressions."""
+"""Expected-result SQL (DuckDB dialect) for statements, reading the XML text with regular expressions."""
 
 _ACCTS = r"""
 a AS (SELECT file_name, unnest(regexp_extract_all(xml,

@@ -1,4 +1,4 @@
-"""Each job with reference SQL matches it at the smallest scale and on the odd tables.
+"""Each job with expected-result SQL matches it at the smallest scale and on the odd tables.
 
 Approximate jobs are checked against their stated error bounds instead.
 """
@@ -94,7 +94,7 @@ def _canon(v):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
-def test_job_matches_reference_sql(spark, folder, job, sql):
+def test_job_matches_expected_sql(spark, folder, job, sql):
     d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     df = job(spark, d)
     cur = _duck(d).execute(sql)
