@@ -24,6 +24,7 @@ from ledgerloom.functions.dates import parse_yyyymmdd
 from ledgerloom.functions.text import strip_one_cr
 from ledgerloom.operators.versions import latest_per_key
 from ledgerloom.plans.tables import read_table
+from ledgerloom.sources.files import numbered_lines
 from ledgerloom.session import new_work_dir
 
 TRAILER_COUNT = r"^TRL\|?([0-9]+)$"
@@ -145,6 +146,15 @@ def check_and_land(spark: SparkSession, lines: DataFrame, controls: DataFrame, o
     return FeedCheck(validation.select(*VALIDATION_COLUMNS), land_path, q_path)
 
 
+def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
+    """Feed files as received (text, any line ends) as file_name, line_no, line.
+
+    Line numbers come from each split's position in its file, so a large file
+    is read by many tasks.
+    """
+    return numbered_lines(spark, path).select("file_name", "line_no", "line")
+
+
 def feed_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_and_land(spark, read_table(spark, data_dir, "feed_lines"),
                           read_table(spark, data_dir, "feed_controls"),

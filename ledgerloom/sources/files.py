@@ -66,7 +66,7 @@ def read_records(spark: SparkSession, path: str, delimiter: str | None = None) -
 
 
 def numbered_lines(spark: SparkSession, path: str, delimiter: str | None = None) -> DataFrame:
-    """Lines of text files with their 1-based line number in the file: path, line_no, line.
+    """Lines of text files with their 1-based line number: path, file_name, line_no, line.
 
     Spark has no line numbers, and a file may span many splits. Within a
     split, rows keep file order and ``monotonically_increasing_id`` counts
@@ -77,11 +77,12 @@ def numbered_lines(spark: SparkSession, path: str, delimiter: str | None = None)
     d = record_delimiter(delimiter)
     reader = spark.read if d is None else spark.read.option("lineSep", d)
     raw = reader.text(path).select(
-        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("_block"),
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_mid"), F.col("value").alias("line"))
     blocks = raw.groupBy("path", "_block").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_rows"))
     before = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
     j = raw.join(blocks.select("path", "_block", "_first", "_offset"), ["path", "_block"])
-    return j.select("path", (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("long").alias("line_no"),
-                    "line")
+    return j.select("path", "file_name",
+                    (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("long").alias("line_no"), "line")
