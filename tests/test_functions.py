@@ -103,3 +103,13 @@ def test_field_offsets(spark):
     df = spark.createDataFrame([(bytes.fromhex("C1C2F1F2"),)], "record binary")
     f = Field("n", 2, 2, "zoned")
     assert df.select(f.decode(F.col("record"))).first()[0] == 12
+
+
+def test_printed_timestamp_is_utc_in_any_session_zone(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.sql("SELECT TIMESTAMP'2026-01-05 05:00:00 UTC' AS t")
+        assert df.select(printed_row(df)).first()[0] == "[2026-01-05 05:00:00]"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
