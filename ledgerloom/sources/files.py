@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-AVRO_FORMATS = ("avro", "org.apache.spark.sql.avro.AvroFileFormat")
+# The Avro data source by class name: it resolves wherever Spark's Avro module is on
+# the classpath, also where the short name "avro" is not registered.
+AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
 # Escaped spellings of record delimiters and the control characters they mean.
 DELIMITER_ESCAPES = {"\\n": "\n", "\\r": "\r", "\\r\\n": "\r\n"}
@@ -21,15 +23,8 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def avro_format(spark: SparkSession) -> str:
-    """The Avro data source name this session knows: the short name, else the class name."""
-    for fmt in AVRO_FORMATS:
-        try:
-            spark._jvm.org.apache.spark.sql.execution.datasources.DataSource.lookupDataSource(
-                fmt, spark._jsparkSession.sessionState().conf())
-            return fmt
-        except Exception:
-            continue
-    raise RuntimeError("no Avro data source on the classpath")
+    """The Avro data source name to read and write with."""
+    return AVRO_FORMAT
 
 
 def read_avro(spark: SparkSession, path: str) -> DataFrame:

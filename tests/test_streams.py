@@ -68,3 +68,14 @@ def test_replay_resumes_after_a_stop(spark, scratch):
     after1 = keyed.apply_change_log(base, changes.where("batch_id = 1"), POSITION_VALUES, CHANGE_ORDER)
     after2 = keyed.apply_change_log(after1, changes.where("batch_id = 2"), POSITION_VALUES, CHANGE_ORDER)
     assert fresh[-1][1:] == (after2.count(), after2.agg(F.sum("qty")).first()[0])
+
+
+def test_posting_messages_parse(spark):
+    from ledgerloom.streaming.postings import parse_posting_messages
+
+    # Made-up message values: one well formed, one not JSON.
+    raw = spark.createDataFrame([('{"event_id": 1, "txn_id": 7, "acct_key": "001", "amount_cents": -5, '
+                                  '"event_ts": "2026-01-05T01:02:03Z"}',), ("not json",)], "value string")
+    out = parse_posting_messages(raw).collect()
+    assert out[0]["event_id"] == 1 and out[0]["amount_cents"] == -5 and out[0]["acct_key"] == "001"
+    assert out[1]["event_id"] is None
