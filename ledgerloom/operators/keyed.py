@@ -7,7 +7,9 @@ Parquet statistics prune prefix scans. An absent cell is a null.
 Reads return only the table's columns. Lookups and joins do not deduplicate:
 a key or prefix asked for twice returns its rows twice. Mutations are pure
 ``(table, changes) -> table`` transforms; the caller writes the result to a
-new location (see :func:`write_keyed`).
+new location (see :func:`write_keyed`), never over the table it reads. A
+small change set is broadcast, so a mutation scans the table without
+shuffling it and keeps its key order.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerloom.operators.versions import latest_per_key
+
 KEY = "rowkey"
 
 # Largest change set, by the optimizer's size estimate, that mutations broadcast.
@@ -260,7 +264,7 @@ def _values(table: DataFrame, value_cols: Sequence[str], changed) -> dict[str, C
 
 
 def _winners(changes: DataFrame, order_cols: Sequence[str], key: str) -> DataFrame:
-    from ledgerloom.operators.versions import latest_per_key
+    """The latest change per key by ``order_cols``; identical copies count once."""
     return latest_per_key(require_keys(changes, key), [key], order_cols)
 
 
