@@ -43,9 +43,12 @@ def latest_controls(controls: DataFrame) -> DataFrame:
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
-    """Lines with one trailing carriage return removed, empty lines dropped, copies once."""
-    return (lines.dropDuplicates(["file_name", "line_no"])
-            .select("file_name", "line_no", strip_one_cr("line").alias("line"))
+    """Lines with one trailing carriage return removed and empty lines dropped.
+
+    A (file_name, line_no) pair identifies one line; a feed never delivers it
+    twice, so no deduplicating shuffle is spent on it.
+    """
+    return (lines.select("file_name", "line_no", strip_one_cr("line").alias("line"))
             .where(F.col("line") != ""))
 
 
