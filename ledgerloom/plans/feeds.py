@@ -53,14 +53,21 @@ def clean_lines(lines: DataFrame) -> DataFrame:
 
 
 def file_parts(lines: DataFrame, controls: DataFrame) -> DataFrame:
-    """Per file: whether lines arrived, the non-empty line count, the last non-empty line, the control."""
-    received = lines.groupBy("file_name").agg(F.lit(True).alias("_received"))
-    stats = clean_lines(lines).groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("_n"), F.max_by("line", "line_no").alias("_last"))
+    """Per file, in one aggregation pass over the lines: whether lines arrived, the
+    non-empty line count, the last non-empty line, the first and last non-empty
+    line numbers; then the file's latest control."""
+    line = strip_one_cr("line")
+    nonempty = line != ""
+    stats = lines.groupBy("file_name").agg(
+        F.lit(True).alias("_received"),
+        F.count(F.when(nonempty, True)).alias("_n"),
+        F.max_by(line, F.when(nonempty, F.col("line_no"))).alias("_last"),
+        F.min(F.when(nonempty, F.col("line_no"))).alias("_first_no"),
+        F.max(F.when(nonempty, F.col("line_no"))).alias("_last_no"))
     ctl = latest_controls(controls).select(
         "file_name", F.lit(True).alias("has_control"), "header_count", "trailer_count",
         "declared_count", "count_adjust")
-    return received.join(stats, "file_name", "left").join(ctl, "file_name", "full_outer")
+    return stats.join(ctl, "file_name", "full_outer")
 
 
 def validation_from_parts(files: DataFrame) -> DataFrame:
@@ -72,12 +79,14 @@ def validation_from_parts(files: DataFrame) -> DataFrame:
     body = F.when(~missing, F.greatest(F.coalesce(F.col("_n"), F.lit(0)) - hc - tc, F.lit(0))).cast("long")
     trailer = F.regexp_extract(F.col("_last"), TRAILER_COUNT, 1)
     trailer_value = F.when(F.col("_last").rlike(TRAILER_COUNT), trailer.try_cast("long"))
+    extra = [F.col(c).alias(n) for c, n in (("_first_no", "first_line_no"), ("_last_no", "last_line_no"))
+             if c in files.columns]
     return files.select(
         "file_name", F.coalesce(F.col("has_control"), F.lit(False)).alias("has_control"),
         body.alias("body_count"), trailer_value.alias("trailer_value"),
         F.coalesce(F.col("declared_count").cast("long"), trailer_value).alias("expected"),
         hc.alias("header_count"), tc.alias("trailer_count"), adj.alias("count_adjust"),
-        missing.alias("_missing"),
+        missing.alias("_missing"), *extra,
     ).withColumn("status", F.when(F.col("_missing"), "MISSING_FILE")
                  .when(F.col("expected").isNull(), "NO_COUNT")
                  .when(F.col("body_count") + F.col("count_adjust") == F.col("expected"), OK)
@@ -101,27 +110,37 @@ def body_lines(lines: DataFrame, validation: DataFrame) -> DataFrame:
     """Body lines of the validated files: non-empty lines minus the first and last few.
 
     Returns file_name, line_no, line (carriage return removed, repeats kept).
-    The header end and trailer start of each file come from the first and
-    last ``k`` non-empty lines, ``k`` being the largest header or trailer count.
+    ``validation`` is a per-file table from :func:`validate_files`, best read
+    back from where it was written so that it is broadcast against the lines.
+    With at most one header and one trailer line per file (the usual case)
+    the bounds are the first and last non-empty line numbers it already
+    holds. Otherwise they come from the first and last ``k`` lines per file,
+    ``k`` being the largest count, through a grouped limit before the shuffle.
     """
     clean = clean_lines(lines)
     k = validation.agg(F.max(F.greatest("header_count", "trailer_count"))).first()[0] or 1
-    first = Window.partitionBy("file_name").orderBy("line_no")
-    last = Window.partitionBy("file_name").orderBy(F.desc("line_no"))
-    ends = validation.select("file_name", "header_count", "trailer_count")
-    heads = (clean.select("file_name", "line_no").withColumn("_r", F.row_number().over(first))
-             .where(F.col("_r") <= k).join(ends, "file_name")
-             .groupBy("file_name").agg(F.max(F.when(F.col("_r") == F.col("header_count"), F.col("line_no")))
-                                       .alias("_head_end")))
-    tails = (clean.select("file_name", "line_no").withColumn("_r", F.row_number().over(last))
-             .where(F.col("_r") <= k).join(ends, "file_name")
-             .groupBy("file_name").agg(F.max(F.when(F.col("_r") == F.col("trailer_count"), F.col("line_no")))
-                                       .alias("_tail_start")))
-    bounds = (ends.join(heads, "file_name", "left").join(tails, "file_name", "left")
-              .select("file_name",
-                      F.when(F.col("header_count") <= 0, F.lit(0)).otherwise(F.col("_head_end")).alias("_lo"),
-                      F.when(F.col("trailer_count") <= 0, F.lit(2**62))
-                      .otherwise(F.col("_tail_start")).alias("_hi")))
+    ends = validation.select("file_name", "header_count", "trailer_count", "first_line_no", "last_line_no")
+    if k <= 1:
+        bounds = ends.select(
+            "file_name",
+            F.when(F.col("header_count") <= 0, F.lit(0)).otherwise(F.col("first_line_no")).alias("_lo"),
+            F.when(F.col("trailer_count") <= 0, F.lit(2**62)).otherwise(F.col("last_line_no")).alias("_hi"))
+    else:
+        first = Window.partitionBy("file_name").orderBy("line_no")
+        last = Window.partitionBy("file_name").orderBy(F.desc("line_no"))
+        heads = (clean.select("file_name", "line_no").withColumn("_r", F.row_number().over(first))
+                 .where(F.col("_r") <= k).join(ends, "file_name")
+                 .groupBy("file_name").agg(F.max(F.when(F.col("_r") == F.col("header_count"), F.col("line_no")))
+                                           .alias("_head_end")))
+        tails = (clean.select("file_name", "line_no").withColumn("_r", F.row_number().over(last))
+                 .where(F.col("_r") <= k).join(ends, "file_name")
+                 .groupBy("file_name").agg(F.max(F.when(F.col("_r") == F.col("trailer_count"), F.col("line_no")))
+                                           .alias("_tail_start")))
+        bounds = (ends.join(heads, "file_name", "left").join(tails, "file_name", "left")
+                  .select("file_name",
+                          F.when(F.col("header_count") <= 0, F.lit(0)).otherwise(F.col("_head_end")).alias("_lo"),
+                          F.when(F.col("trailer_count") <= 0, F.lit(2**62))
+                          .otherwise(F.col("_tail_start")).alias("_hi")))
     return (clean.join(bounds, "file_name")
             .where((F.col("line_no") > F.col("_lo")) & (F.col("line_no") < F.col("_hi")))
             .select("file_name", "line_no", "line"))
@@ -138,9 +157,7 @@ class FeedCheck:
 
 def check_and_land(spark: SparkSession, lines: DataFrame, controls: DataFrame, out_dir: str) -> FeedCheck:
     """Validate files, land body lines of OK files by business date, quarantine the rest."""
-    v_path = f"{out_dir}/validation"
-    validate_files(lines, controls).write.parquet(v_path)
-    validation = spark.read.parquet(v_path)
+    validation = written_validation(spark, lines, controls)
     ok = validation.where(F.col("status") == OK)
     landed = body_lines(lines, ok).withColumn("bus_date", name_part("file_name", 3))
     land_path, q_path = f"{out_dir}/landed", f"{out_dir}/quarantine"
@@ -231,9 +248,16 @@ def land_split(spark: SparkSession, split: DataFrame, schema: T.StructType, out_
     return spark.read.schema(schema).parquet(good_path).select(*schema.names)
 
 
+def written_validation(spark: SparkSession, lines: DataFrame, controls: DataFrame) -> DataFrame:
+    """Validate files and keep the per-file table as a written table (small, exact statistics)."""
+    path = new_work_dir(spark, "feed_validation")
+    validate_files(lines, controls).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _validated_body(spark: SparkSession, data_dir: str, feeds: list[str]) -> DataFrame:
     lines = read_table(spark, data_dir, "feed_lines")
-    validation = validate_files(lines, read_table(spark, data_dir, "feed_controls"))
+    validation = written_validation(spark, lines, read_table(spark, data_dir, "feed_controls"))
     ok = validation.where((F.col("status") == OK) & name_part("file_name", 2).isin(*feeds))
     return body_lines(lines.where(name_part("file_name", 2).isin(*feeds)), ok)
 
