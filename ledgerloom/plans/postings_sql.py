@@ -140,3 +140,7 @@ SELECT bus_date,
          CAST(epoch(CAST(({BUS_DT})::TIMESTAMP AS TIMESTAMP) AT TIME ZONE 'America/New_York') AS BIGINT) END AS epoch_seconds
 FROM (SELECT DISTINCT bus_date FROM posting_events WHERE bus_date IS NOT NULL)
 """
+
+SIZED_PARQUET_WRITE_SQL = f"""
+SELECT n_files, (SELECT count(*) FROM posting_events) AS n_rows FROM ({OUTPUT_SIZE_ESTIMATE_SQL})
+"""

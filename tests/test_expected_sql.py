@@ -51,6 +51,7 @@ JOBS = [
     (postings.transaction_domain_routing, postings_sql.TRANSACTION_DOMAIN_ROUTING_SQL),
     (postings.parquet_scan, postings_sql.PARQUET_SCAN_SQL),
     (postings.output_size_estimate, postings_sql.OUTPUT_SIZE_ESTIMATE_SQL),
+    (postings.sized_parquet_write, postings_sql.SIZED_PARQUET_WRITE_SQL),
     (postings.touched_partitions, postings_sql.TOUCHED_PARTITIONS_SQL),
     (feeds.feed_file_validation, feeds_sql.FEED_FILE_VALIDATION_SQL),
     (feeds.delimited_feed_landing, feeds_sql.DELIMITED_FEED_LANDING_SQL),
