@@ -201,35 +201,47 @@ FIXED_WIDTH_SCHEMA = T.StructType([
 
 
 def split_delimited(body: DataFrame, sep: str = "|") -> DataFrame:
-    """Split delimited transaction lines into typed fields; ``_good`` says whether the line parsed."""
+    """Split delimited transaction lines into typed fields.
+
+    ``_good`` says whether the line parsed; otherwise ``reason`` says why:
+    FIELD_COUNT (not 7 fields), BAD_DATE or BAD_AMOUNT.
+    """
     f = F.split(F.col("line"), "\\" + sep if sep in r"|.^$*+?()[]{}\\" else sep, -1)
     amount_text = F.get(f, 4)
     amount = F.when(amount_text.rlike(AMOUNT), amount_text.try_cast(T.DecimalType(18, 2)))
     txn_date = parse_yyyymmdd(F.get(f, 1))
-    good = (F.size(f) == 7) & txn_date.isNotNull() & amount.isNotNull()
+    reason = (F.when(F.size(f) != 7, F.lit("FIELD_COUNT")).when(txn_date.isNull(), F.lit("BAD_DATE"))
+              .when(amount.isNull(), F.lit("BAD_AMOUNT")))
+    good = reason.isNull()
     ccy = F.get(f, 5)
     return body.select(
         "file_name", "line_no", name_part("file_name", 3).alias("bus_date"),
         F.get(f, 0).alias("acct_key"), txn_date.alias("txn_date"), F.get(f, 2).alias("ref"),
         F.get(f, 3).alias("txn_type"), amount.alias("amount"),
         F.when(ccy != "", ccy).alias("ccy"), F.get(f, 6).alias("narrative"),
-        F.coalesce(good, F.lit(False)).alias("_good"), "line")
+        good.alias("_good"), reason.alias("reason"), "line")
 
 
 def split_fixed_width(body: DataFrame) -> DataFrame:
-    """Split 51-character position lines: key 1-13, date 14-21, qty 22-33, value 34-48, ccy 49-51."""
+    """Split 51-character position lines: key 1-13, date 14-21, qty 22-33, value 34-48, ccy 49-51.
+
+    ``_good`` says whether the line parsed; otherwise ``reason`` says why:
+    LENGTH, BAD_DATE or BAD_NUMBER.
+    """
     line = F.col("line")
     qty_t = F.regexp_replace(F.substring(line, 22, 12), " ", "")
     val_t = F.regexp_replace(F.substring(line, 34, 15), " ", "")
     qty = F.when(qty_t.rlike(SIGNED_INT), qty_t.try_cast("long"))
     val = F.when(val_t.rlike(SIGNED_INT), val_t.try_cast("long"))
     posn_dt = parse_yyyymmdd(F.substring(line, 14, 8))
-    good = (F.length(line) == 51) & posn_dt.isNotNull() & qty.isNotNull() & val.isNotNull()
+    reason = (F.when(F.length(line) != 51, F.lit("LENGTH")).when(posn_dt.isNull(), F.lit("BAD_DATE"))
+              .when(qty.isNull() | val.isNull(), F.lit("BAD_NUMBER")))
+    good = reason.isNull()
     return body.select(
         "file_name", "line_no", name_part("file_name", 3).alias("bus_date"),
         F.rtrim(F.substring(line, 1, 13)).alias("acct_key"), posn_dt.alias("posn_dt"),
         qty.alias("qty"), val.alias("mkt_val_cents"), F.substring(line, 49, 3).alias("ccy"),
-        F.coalesce(good, F.lit(False)).alias("_good"), "line")
+        good.alias("_good"), reason.alias("reason"), "line")
 
 
 def land_split(spark: SparkSession, split: DataFrame, schema: T.StructType, out_dir: str) -> DataFrame:
@@ -242,7 +254,7 @@ def land_split(spark: SparkSession, split: DataFrame, schema: T.StructType, out_
     kept = split.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         kept.where("_good").select(*schema.names).write.partitionBy("bus_date").parquet(good_path)
-        kept.where(~F.col("_good")).select("file_name", "line_no", "line").write.parquet(bad_path)
+        kept.where(~F.col("_good")).select("file_name", "line_no", "reason", "line").write.parquet(bad_path)
     finally:
         kept.unpersist()
     return spark.read.schema(schema).parquet(good_path).select(*schema.names)
@@ -295,3 +307,18 @@ def reconcile_controls(lines: DataFrame, controls: DataFrame) -> DataFrame:
 
 def feed_control_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_controls(read_table(spark, data_dir, "feed_lines"), read_table(spark, data_dir, "feed_controls"))
+
+
+def quarantine_report(split: DataFrame) -> DataFrame:
+    """Quarantined body lines per file and reason."""
+    return (split.where(~F.col("_good"))
+            .groupBy("file_name", name_part("file_name", 2).alias("feed_code"), "reason")
+            .agg(F.count(F.lit(1)).alias("n_lines")))
+
+
+def feed_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why body lines of validated feed files were quarantined, per file and reason."""
+    delimited = split_delimited(_validated_body(spark, data_dir, ["TRAN", "FXRT"]))
+    fixed = split_fixed_width(_validated_body(spark, data_dir, ["POSN"]))
+    cols = ["file_name", "line_no", "_good", "reason"]
+    return quarantine_report(delimited.select(*cols).unionByName(fixed.select(*cols)))

@@ -81,3 +81,21 @@ SELECT coalesce(ag.pp_code, rg.pp_code) AS pp_code, coalesce(ag.bus_date, rg.bus
 FROM ag FULL OUTER JOIN rg ON ag.pp_code IS NOT DISTINCT FROM rg.pp_code
                           AND ag.bus_date IS NOT DISTINCT FROM rg.bus_date
 """
+
+FEED_QUARANTINE_REPORT_SQL = "WITH " + _BODY + r""",
+d AS (SELECT file_name, string_split(line, '|') AS f FROM body WHERE split_part(file_name, '_', 2) IN ('TRAN', 'FXRT')),
+dr AS (SELECT file_name, CASE WHEN len(f) <> 7 THEN 'FIELD_COUNT'
+                             WHEN NOT regexp_full_match(f[2], '[0-9]{8}') OR try_strptime(f[2], '%Y%m%d') IS NULL THEN 'BAD_DATE'
+                             WHEN NOT regexp_full_match(f[5], '[+-]?[0-9]+(\.[0-9]{1,2})?')
+                                  OR TRY_CAST(f[5] AS DECIMAL(18, 2)) IS NULL THEN 'BAD_AMOUNT' END AS reason FROM d),
+x AS (SELECT file_name, line, replace(substr(line, 22, 12), ' ', '') AS q, replace(substr(line, 34, 15), ' ', '') AS m
+      FROM body WHERE split_part(file_name, '_', 2) = 'POSN'),
+xr AS (SELECT file_name, CASE WHEN length(line) <> 51 THEN 'LENGTH'
+                             WHEN NOT regexp_full_match(substr(line, 14, 8), '[0-9]{8}')
+                                  OR try_strptime(substr(line, 14, 8), '%Y%m%d') IS NULL THEN 'BAD_DATE'
+                             WHEN NOT regexp_full_match(q, '[+-]?[0-9]+') OR NOT regexp_full_match(m, '[+-]?[0-9]+')
+                                  OR TRY_CAST(q AS BIGINT) IS NULL OR TRY_CAST(m AS BIGINT) IS NULL THEN 'BAD_NUMBER' END AS reason
+       FROM x)
+SELECT file_name, split_part(file_name, '_', 2) AS feed_code, reason, count(*) AS n_lines
+FROM (SELECT * FROM dr UNION ALL SELECT * FROM xr) WHERE reason IS NOT NULL GROUP BY 1, 2, 3
+"""
