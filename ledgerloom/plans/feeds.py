@@ -267,9 +267,11 @@ def written_validation(spark: SparkSession, lines: DataFrame, controls: DataFram
     return spark.read.parquet(path)
 
 
-def _validated_body(spark: SparkSession, data_dir: str, feeds: list[str]) -> DataFrame:
+def _validated_body(spark: SparkSession, data_dir: str, feeds: list[str],
+                    validation: DataFrame | None = None) -> DataFrame:
     lines = read_table(spark, data_dir, "feed_lines")
-    validation = written_validation(spark, lines, read_table(spark, data_dir, "feed_controls"))
+    if validation is None:
+        validation = written_validation(spark, lines, read_table(spark, data_dir, "feed_controls"))
     ok = validation.where((F.col("status") == OK) & name_part("file_name", 2).isin(*feeds))
     return body_lines(lines.where(name_part("file_name", 2).isin(*feeds)), ok)
 
@@ -318,7 +320,9 @@ def quarantine_report(split: DataFrame) -> DataFrame:
 
 def feed_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why body lines of validated feed files were quarantined, per file and reason."""
-    delimited = split_delimited(_validated_body(spark, data_dir, ["TRAN", "FXRT"]))
-    fixed = split_fixed_width(_validated_body(spark, data_dir, ["POSN"]))
+    validation = written_validation(spark, read_table(spark, data_dir, "feed_lines"),
+                                    read_table(spark, data_dir, "feed_controls"))
+    delimited = split_delimited(_validated_body(spark, data_dir, ["TRAN", "FXRT"], validation))
+    fixed = split_fixed_width(_validated_body(spark, data_dir, ["POSN"], validation))
     cols = ["file_name", "line_no", "_good", "reason"]
     return quarantine_report(delimited.select(*cols).unionByName(fixed.select(*cols)))
