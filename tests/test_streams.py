@@ -10,7 +10,6 @@ from ledgerloom.operators.versions import CHANGE_ORDER
 from ledgerloom.plans.positions import POSITION_VALUES
 from ledgerloom.streaming.batches import VersionedBatchWriter
 from ledgerloom.streaming.positions import position_upsert_step
-from ledgerloom.streaming.postings import balance_step, balances_view
 
 POSITIONS = ("rowkey string, acct_key string, posn_as_of_dt bigint, product_code string, qty bigint, "
              "mkt_val_cents bigint, ccy string, status string, note string")
@@ -39,18 +38,23 @@ def test_position_stream_replay_and_order(spark, scratch):
     assert rows(w.latest()["positions"]) == expected
 
 
-def test_balance_stream_equals_batch(spark, scratch):
+def test_balance_stream_keeps_versions_in_state(spark, scratch):
+    from ledgerloom.streaming.postings import POSTING_SCHEMA, balances_view, file_posting_stream, start_balances
+
     t = dt.datetime(2026, 1, 5)
-    cols = ("event_id bigint, txn_id bigint, seq bigint, ingest_ts timestamp, acct_key string, ccy string, "
-            "amount_cents bigint")
-    msgs = spark.createDataFrame([
-        (1, 10, 1, t, "A", "USD", 100), (2, 11, 1, t, "A", "USD", None), (3, 10, 2, t + dt.timedelta(1), "A", "USD", 50),
-        (3, 10, 2, t + dt.timedelta(1), "A", "USD", 50), (4, 12, 1, t, "B", None, -5)], cols)
-    w = VersionedBatchWriter(spark, scratch, ["versions", "balances"], balance_step)
-    w(msgs.where("event_id >= 3"), 0)
-    w(msgs.where("event_id < 3"), 1)
-    w(msgs.where("event_id < 3"), 1)
-    got = rows(balances_view(w.latest()["balances"]))
+
+    def msg(event_id, txn_id, seq, day, acct, ccy, amount):
+        return (event_id, 0, event_id, txn_id, seq, acct, "05-Jan-26", t, t + dt.timedelta(days=day), "DEBIT",
+                amount, ccy, None, "n")
+
+    first = [msg(1, 10, 1, 0, "A", "USD", 100), msg(2, 11, 1, 0, "A", "USD", None), msg(4, 12, 1, 0, "B", None, -5)]
+    second = [msg(3, 10, 2, 1, "A", "USD", 50), msg(3, 10, 2, 1, "A", "USD", 50), msg(1, 10, 1, 0, "A", "USD", 100)]
+    landing, root, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    for rows_ in (first, second):
+        spark.createDataFrame(rows_, POSTING_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        q, writer = start_balances(spark, file_posting_stream(spark, landing), root, ckpt)
+        q.awaitTermination()
+    got = rows(balances_view(writer.latest()["balances"]))
     assert got == sorted([("A", "USD", 2, 50), ("B", None, 1, -5)], key=repr)
 
 
