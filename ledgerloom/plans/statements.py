@@ -2,15 +2,38 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.plans.tables import read_table
-from ledgerloom.sources.xml import parse_statement_docs, statement_rows
+from ledgerloom.session import new_work_dir
+from ledgerloom.sources.xml import failed_statements, parse_statement_docs, statement_rows
+
+
+@dataclass
+class StatementLoad:
+    """The loaded rows, and the files that failed validation (written beside them)."""
+
+    rows: DataFrame
+    failures: DataFrame
+    path: str
+
+
+def load_statements(spark: SparkSession, docs: DataFrame, out_dir: str) -> StatementLoad:
+    """Parse and validate statement documents once; keep the parsed table and the failure report."""
+    parsed_path, failed_path = f"{out_dir}/parsed", f"{out_dir}/failed_files"
+    parse_statement_docs(docs).write.parquet(parsed_path)
+    parsed = spark.read.parquet(parsed_path)
+    failed_statements(parsed).write.parquet(failed_path)
+    return StatementLoad(statement_rows(parsed), spark.read.parquet(failed_path), out_dir)
 
 
 def statement_xml_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return statement_rows(parse_statement_docs(read_table(spark, data_dir, "statement_xml")))
+    """One row per txn child of the statement files that validate; failing files are reported."""
+    docs = read_table(spark, data_dir, "statement_xml")
+    return load_statements(spark, docs, new_work_dir(spark, "statements")).rows
 
 
 def statement_account_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -142,3 +142,23 @@ def test_bad_delimited_and_fixed_lines_are_quarantined(spark):
         ("P_POSN_20260105_1.dat", 4, "short")], LINES)
     got = {r["line_no"]: (r["_good"], r["qty"]) for r in split_fixed_width(fixed).collect()}
     assert got == {2: (True, -12), 3: (True, 12), 4: (False, None)}
+
+
+def test_statement_failures_are_reported(spark, scratch):
+    from ledgerloom.plans.statements import load_statements
+
+    docs = spark.createDataFrame([("ok.xml", "<statements><acct id='1'><txn>5</txn></acct></statements>"),
+                                  ("bad.xml", "<statements><acct id='2'><txn>x</txn></acct></statements>")],
+                                 "file_name string, xml string")
+    load = load_statements(spark, docs, scratch)
+    assert rows(load.failures) == [("bad.xml",)]
+    assert rows(load.rows) == [("ok.xml", "1", "5")]
+
+
+def test_retention_manifest_is_a_separate_step(spark, scratch):
+    from ledgerloom.plans.upkeep import write_deletion_manifest
+
+    expired = spark.createDataFrame([("/landing/r/f/c", dt.datetime(2026, 1, 1), 104)],
+                                    "path string, modification_time timestamp, age_days bigint")
+    path = write_deletion_manifest(expired, scratch)
+    assert rows(spark.read.parquet(path)) == [("/landing/r/f/c",)]
