@@ -176,6 +176,7 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def feed_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate every feed file against its control and trailer; land OK bodies, quarantine the rest."""
     return check_and_land(spark, read_table(spark, data_dir, "feed_lines"),
                           read_table(spark, data_dir, "feed_controls"),
                           new_work_dir(spark, "feed_validation")).validation
@@ -277,11 +278,13 @@ def _validated_body(spark: SparkSession, data_dir: str, feeds: list[str],
 
 
 def delimited_feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the body lines of OK transaction and FX feeds into typed fields and land them by business date."""
     body = _validated_body(spark, data_dir, ["TRAN", "FXRT"])
     return land_split(spark, split_delimited(body), DELIMITED_SCHEMA, new_work_dir(spark, "delimited_landing"))
 
 
 def fixed_width_feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the body lines of OK fixed-width position feeds into typed fields and land them by business date."""
     body = _validated_body(spark, data_dir, ["POSN"])
     return land_split(spark, split_fixed_width(body), FIXED_WIDTH_SCHEMA, new_work_dir(spark, "fixed_width_landing"))
 
@@ -308,6 +311,7 @@ def reconcile_controls(lines: DataFrame, controls: DataFrame) -> DataFrame:
 
 
 def feed_control_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files announced by controls against files received, per processing code and business date."""
     return reconcile_controls(read_table(spark, data_dir, "feed_lines"), read_table(spark, data_dir, "feed_controls"))
 
 

@@ -23,6 +23,7 @@ def published_rates(fx: DataFrame) -> DataFrame:
 
 
 def fx_transform(fx: DataFrame, batch_id: int) -> DataFrame:
+    """Keep one published rate per pair and day, with the date read and its epoch, tagged with the batch id."""
     return published_rates(fx).select(
         *PAIR, "rate_dt", utc_midnight_epoch("rate_dt").alias("rate_epoch"), "rate", "published_ts",
         F.lit(batch_id).cast("long").alias("batch_id"))
@@ -72,6 +73,7 @@ def carry_forward(rates: DataFrame) -> DataFrame:
 
 
 def fx_rate_carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every weekday of each pair's span with the latest rate on or before it."""
     rates = published_rates(read_table(spark, data_dir, "fx_rates")).where(F.col("rate_dt").isNotNull())
     return carry_forward(rates)
 

@@ -81,27 +81,33 @@ POSITION_FILTERS = (keyed.ColumnFilter("qty", ">", 0), keyed.ColumnFilter("statu
 
 
 def keyed_full_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every position under the caller schema (rowkey, status, qty, note)."""
     return keyed.full_scan(read_table(spark, data_dir, "positions"), POSITION_READ_SCHEMA)
 
 
 def keyed_filtered_scan(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Positions with qty > 0 and status 'open'; a null cell passes unless ``strict``."""
     t = read_table(spark, data_dir, "positions")
     return keyed.filtered_scan(t, POSITION_FILTERS, strict=strict).select("rowkey", "status", "qty")
 
 
 def keyed_filtered_scan_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions with qty > 0 and status 'open'; a null cell fails."""
     return keyed_filtered_scan(spark, data_dir, strict=True)
 
 
 def keyed_prefix_scan(spark: SparkSession, data_dir: str, prefix: str = "0010") -> DataFrame:
+    """Positions whose row key starts with a literal prefix."""
     return keyed.prefix_scan(read_table(spark, data_dir, "positions"), prefix)
 
 
 def keyed_prefix_key_scan(spark: SparkSession, data_dir: str, prefix: str = "0010") -> DataFrame:
+    """Only the row keys of the positions under a literal prefix."""
     return keyed.prefix_key_scan(read_table(spark, data_dir, "positions"), prefix)
 
 
 def schema_on_read_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions projected onto a caller schema: the key in any case, other names exactly."""
     schema = T.StructType([
         T.StructField("ROWKEY", T.StringType()), T.StructField("status", T.StringType()),
         T.StructField("Qty", T.LongType()), T.StructField("other", T.LongType())])
@@ -113,20 +119,24 @@ def _probes(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 
 
 def bulk_key_lookup(spark: SparkSession, data_dir: str, keep_misses: bool = True) -> DataFrame:
+    """One row per KEY probe, repeats included; a miss is an all-null row unless ``keep_misses`` is off."""
     return keyed.lookup_keys(read_table(spark, data_dir, "positions"),
                              _probes(spark, data_dir, "KEY"), "probe", keep_misses=keep_misses)
 
 
 def bulk_key_lookup_hits_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The positions of the KEY probes that exist, once per probe."""
     return bulk_key_lookup(spark, data_dir, keep_misses=False)
 
 
 def prefix_set_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every position under each PREFIX probe; repeated and overlapping probes repeat rows."""
     return keyed.prefix_join(read_table(spark, data_dir, "positions"),
                              _probes(spark, data_dir, "PREFIX"), "probe")
 
 
 def prefix_value_join(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Positions under each PREFIX probe whose status equals the probe's or is absent."""
     probes = _probes(spark, data_dir, "PREFIX").where(F.col("status").isNotNull())
     return keyed.prefix_join(read_table(spark, data_dir, "positions"), probes, "probe",
                              value_col="status", strict=strict)
@@ -186,6 +196,7 @@ def compact_changes(changes: DataFrame) -> DataFrame:
 
 
 def position_change_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last change per (batch, row key), repeats dropped."""
     return compact_changes(read_table(spark, data_dir, "position_changes"))
 
 
@@ -224,6 +235,7 @@ def replay_batches(spark: SparkSession, positions: DataFrame, changes: DataFrame
 
 
 def position_batch_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the change batches in order from the stored positions; report rows and qty after each."""
     return replay_batches(spark, read_table(spark, data_dir, "positions"),
                           read_table(spark, data_dir, "position_changes"),
                           new_work_dir(spark, "position_replay"))
@@ -232,6 +244,7 @@ def position_batch_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ mapping
 
 def mapped_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The long-named mapped columns of positions, in registration order."""
     return POSITION_MAPPING.select_long(read_table(spark, data_dir, "positions"))
 
 
@@ -250,6 +263,7 @@ for _name, _type in [("rowkey", T.StringType()), ("acct_key", T.StringType()),
 
 
 def select_by_type(spark: SparkSession, data_dir: str, exclude: bool = False) -> DataFrame:
+    """The mapped position columns declared bigint (or, with ``exclude``, all others)."""
     return POSITION_TABLE_MAPPING.select_by_type(read_table(spark, data_dir, "positions"),
                                                  T.LongType(), exclude=exclude)
 

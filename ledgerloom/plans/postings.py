@@ -80,6 +80,7 @@ def load_transactions(spark: SparkSession, postings: DataFrame, out_dir: str) ->
 
 def eod_transaction_load(spark: SparkSession, data_dir: str, pp_code: str = "ALL",
                          bus_date: str = "EOD") -> DataFrame:
+    """End-of-day load of postings into the keyed transaction table, for a processing code and date."""
     out = f"{new_work_dir(spark, 'transactions')}/pp_code={pp_code}/bus_date={bus_date}"
     return load_transactions(spark, read_table(spark, data_dir, "posting_events"), out).table
 
@@ -103,12 +104,14 @@ def transaction_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def posting_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current version of every transaction, all columns unchanged."""
     return current_postings(read_table(spark, data_dir, "posting_events"))
 
 
 # -------------------------------------------------------------- reports
 
 def daily_account_net_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net, debit and credit cents per account, business day and currency."""
     t = valid_transactions(read_table(spark, data_dir, "posting_events"))
     amt = F.col("amount_cents")
     return t.groupBy("acct_key", "bus_dt", "ccy").agg(
@@ -147,6 +150,7 @@ def running_balance(txns: DataFrame, groups: list[str], ts: str, tie: str, amoun
 
 
 def running_account_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running balance per account and currency after every transaction, in posting-time order."""
     cur = current_postings(read_table(spark, data_dir, "posting_events"))
     t = cur.where(F.col("amount_cents").isNotNull()).select(
         "txn_id", "acct_key", "ccy", "event_ts", "amount_cents")
@@ -156,6 +160,7 @@ def running_account_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_posting_report(spark: SparkSession, data_dir: str, late_seconds: int = 86400) -> DataFrame:
+    """Messages received more than ``late_seconds`` after they were posted."""
     pe = read_table(spark, data_dir, "posting_events")
     lag_us = F.unix_micros("ingest_ts") - F.unix_micros("event_ts")
     late = pe.where(lag_us > late_seconds * 1_000_000)
@@ -165,6 +170,7 @@ def late_posting_report(spark: SparkSession, data_dir: str, late_seconds: int =
 
 
 def hourly_posting_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Message counts and amounts per UTC posting hour and channel."""
     pe = distinct_messages(read_table(spark, data_dir, "posting_events").select(
         "event_id", "event_ts", "channel", "amount_cents"))
     return pe.groupBy(utc_hour(F.col("event_ts")).alias("hour"), "channel").agg(
@@ -193,6 +199,7 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
 
 
 def top_accounts_by_turnover(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` accounts with the largest US dollar turnover on each business day."""
     t = valid_transactions(read_table(spark, data_dir, "posting_events"))
     usd = t.where((F.col("ccy") == "USD") & F.col("amount_cents").isNotNull())
     turnover = usd.groupBy("bus_dt", "acct_key").agg(F.sum(F.abs("amount_cents")).alias("turnover_cents"))
@@ -218,6 +225,7 @@ def account_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dormant_account_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current transactions booked to dormant or closed accounts."""
     cur = current_postings(read_table(spark, data_dir, "posting_events"))
     quiet = (read_table(spark, data_dir, "accounts").where(F.col("status").isin("DORMANT", "CLOSED"))
              .select("acct_key", "status"))
@@ -225,6 +233,7 @@ def dormant_account_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, distinct messages, redeliveries and corrections per source partition."""
     pe = read_table(spark, data_dir, "posting_events")
     per_msg = pe.groupBy("src_partition", "event_id").agg(
         F.count(F.lit(1)).alias("_copies"), F.max("seq").alias("_seq"))
@@ -237,6 +246,7 @@ def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------- dates, keys, routing
 
 def date_to_epoch(spark: SparkSession, data_dir: str, zone: str = "America/New_York") -> DataFrame:
+    """Each distinct business-date text with the epoch second its day starts in ``zone``."""
     texts = read_table(spark, data_dir, "posting_events").select("bus_date").where(
         F.col("bus_date").isNotNull()).distinct()
     return texts.select("bus_date", date_text_to_epoch("bus_date", zone).alias("epoch_seconds"))
@@ -253,10 +263,12 @@ def derive_row_keys(postings: DataFrame) -> tuple[DataFrame, Observation]:
 
 
 def row_key_derivation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The padded transaction row key of every posting; null where a part is null or too wide."""
     return derive_row_keys(read_table(spark, data_dir, "posting_events"))[0]
 
 
 def transaction_main_rule() -> Column:
+    """A posting goes to the main table when its key is 13 digits, it has an amount and its date reads."""
     return (F.col("acct_key").rlike(ACCT_KEY_PATTERN) & F.col("amount_cents").isNotNull()
             & parse_dd_mmm_yy("bus_date").isNotNull())
 
@@ -279,14 +291,17 @@ def transaction_domain_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------- scans and sinks
 
 def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posting table as stored."""
     return read_table(spark, data_dir, "posting_events")
 
 
 def output_size_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posting table's printed size and the number of 256 MiB files it needs."""
     return size_estimate(read_table(spark, data_dir, "posting_events"))
 
 
 def sized_parquet_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the posting table as the estimated number of files; report files written and rows read back."""
     path = new_work_dir(spark, "sized_parquet")
     write_sized_parquet(read_table(spark, data_dir, "posting_events"), path)
     written = count_data_files(spark, path)
@@ -295,5 +310,6 @@ def sized_parquet_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def touched_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partition paths (src_partition, channel) the correction rows of the posting table would write."""
     batch = read_table(spark, data_dir, "posting_events").where(F.col("seq") > 1)
     return partition_paths(batch, ["src_partition", "channel"])

@@ -37,6 +37,7 @@ def statement_xml_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def statement_account_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction count and total per account over all statement files that validate."""
     rows = statement_xml_load(spark, data_dir)
     return rows.groupBy(F.col("_id").alias("acct_key")).agg(
         F.count(F.lit(1)).alias("n_txn"), F.sum(F.regexp_replace("txn", r"\s", "").try_cast("long")).alias("total_cents"))

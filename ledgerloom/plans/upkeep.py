@@ -41,6 +41,7 @@ def write_deletion_manifest(expired: DataFrame, path: str) -> str:
 
 
 def landing_retention_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing batch directories older than 30 whole days as of 2026-04-15 UTC."""
     as_of = dt.datetime(2026, 4, 15, tzinfo=dt.timezone.utc)
     return expired_directories(read_table(spark, data_dir, "landing_files"), as_of, keep_days=30)
 
@@ -53,6 +54,7 @@ def schema_inventory(listing: DataFrame) -> DataFrame:
 
 
 def avro_schema_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Avro files of the landing listing grouped by writer schema."""
     return schema_inventory(read_table(spark, data_dir, "landing_files"))
 
 
