@@ -162,3 +162,12 @@ def test_retention_manifest_is_a_separate_step(spark, scratch):
                                     "path string, modification_time timestamp, age_days bigint")
     path = write_deletion_manifest(expired, scratch)
     assert rows(spark.read.parquet(path)) == [("/landing/r/f/c",)]
+
+
+def test_command_line_runner_writes_a_job(spark, data_dir, scratch):
+    from ledgerloom.__main__ import main
+
+    assert main(["positions.keyed_prefix_key_scan", data_dir, scratch]) == 0
+    keys = [r["rowkey"] for r in spark.read.parquet(scratch).collect()]
+    assert keys and all(k.startswith("0010") for k in keys)
+    assert main(["no_module_given"]) == 2
