@@ -4,7 +4,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from conftest import rows
+from collected import rows
 from ledgerloom.session import hadoop_fs
 from ledgerloom.sources.avro_headers import group_by_schema, read_avro_schemas
 from ledgerloom.sources.files import avro_format, numbered_lines

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows
+from collected import rows
 from ledgerloom.operators.pipeline import Chain, HaltBatch, Load, SkipBatch, Transform
 from ledgerloom.operators.routing import route
 from ledgerloom.plans.feeds import body_lines, reconcile_controls, validate_files

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from conftest import rows
+from collected import rows
 from ledgerloom.operators import keyed
 
 SCHEMA = "rowkey string, status string, qty bigint, note string"

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from conftest import rows
+from collected import rows
 from ledgerloom.operators import keyed
 from ledgerloom.operators.mapping import POSITION_MAPPING, Mapper, Mapping
 from ledgerloom.operators.routing import DomainSpec, SourceSpec, run_domain

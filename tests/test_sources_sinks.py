@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows
+from collected import rows
 from ledgerloom.session import hadoop_fs
 from ledgerloom.sinks.files import count_data_files, file_count, size_estimate, write_parquet, write_single_csv, write_sized_parquet
 from ledgerloom.sinks.partitions import replace_partitions, touched_partitions

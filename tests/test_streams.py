@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import rows
+from collected import rows
 from ledgerloom.operators import keyed
 from ledgerloom.operators.versions import CHANGE_ORDER
 from ledgerloom.plans.positions import POSITION_VALUES
