@@ -53,7 +53,8 @@ def dropped_line_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5
                 .withColumn("nth", F.row_number().over(by_doc)).where(F.col("nth") <= min_docs)
                 .groupBy(*LINE).agg(F.max("nth").alias("docs"), F.max("doc_id").alias("keeper"))
                 .where(F.col("docs") >= min_docs).select(*LINE, "keeper"))
-    dropped = (lines.join(frequent, LINE)
+    # Written first, so the join can split the rows of a very frequent line over tasks.
+    dropped = (lines.join(stored(frequent, "frequent-lines"), LINE)
                .where(F.col("keeper").isNotNull() & ~F.col("doc_id").eqNullSafe(F.col("keeper"))))
     return (dropped.groupBy(*DOC, F.shiftright("pos", 6).alias("word"))
             .agg(F.bit_or(F.expr("shiftleft(1L, pos & 63)")).alias("bits"))
