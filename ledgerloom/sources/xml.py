@@ -51,22 +51,31 @@ def read_validated_xml(spark: SparkSession, path: str, row_tag: str, xsd_path: s
 
 
 # Shape of a statement document: accounts with an id and their txn texts.
-STATEMENT_DOC = "acct array<struct<_id: string, txn: array<string>>>"
-INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+STATEMENT_DOC = "acct array<struct<_id: string, txn: array<string>>>, _unread string"
+# Everything inside an acct element that its schema does not allow.
+NOT_ALLOWED = "count(" + " | ".join("//*[local-name()='acct']" + p for p in (
+    "/*[not(local-name()='txn')]", "/@*[not(local-name()='id')]", "/*/*", "/*/@*")) + ")"
+INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*\z"
 
 
 def parse_statement_docs(docs: DataFrame, xml_col: str = "xml", file_col: str = "file_name") -> DataFrame:
     """Parse each statement document (one file per row) without leaving its row.
 
-    Returns file_name, ``valid`` (every txn is an optionally signed integer
-    and the document parses) and ``accts``.
+    Returns file_name, ``valid`` and ``accts``, texts as written. A document is valid if
+    it is well-formed, its acct elements hold nothing but an id attribute and txn
+    children, and every txn is an optionally signed integer.
     """
-    doc = F.from_xml(F.col(xml_col), STATEMENT_DOC, {"ignoreNamespace": "true", "mode": "PERMISSIVE"})
-    parsed = docs.select(F.col(file_col).alias("file_name"), doc.alias("_doc"))
+    doc = F.from_xml(F.col(xml_col), STATEMENT_DOC, {
+        "ignoreNamespace": "true", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_unread",
+        "ignoreSurroundingSpaces": "false"})
+    parsed = docs.select(F.col(file_col).alias("file_name"), F.col(xml_col).alias("_xml"), doc.alias("_doc"))
+    well_formed = F.col("_xml").isNotNull() & F.col("_doc._unread").isNull()
+    # XPath fails on text that is not XML, so only well-formed documents reach it.
+    allowed = F.when(well_formed, F.xpath_int("_xml", F.lit(NOT_ALLOWED)) == 0).otherwise(False)
     txns = F.flatten(F.transform(F.coalesce(F.col("_doc.acct"), F.array()),
                                  lambda a: F.coalesce(a["txn"], F.array().cast("array<string>"))))
     bad: Column = F.exists(txns, lambda t: ~F.coalesce(t.rlike(INTEGER_TEXT), F.lit(False)))
-    return parsed.select("file_name", (F.col("_doc").isNotNull() & ~bad).alias("valid"),
+    return parsed.select("file_name", (allowed & ~bad).alias("valid"),
                          F.col("_doc.acct").alias("accts"))
 
 

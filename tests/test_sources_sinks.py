@@ -156,3 +156,16 @@ def test_overwrite_refuses_folder_being_read(spark, scratch):
     with pytest.raises(ValueError, match="new location"):
         write_parquet(spark.read.parquet(scratch), scratch)
     assert spark.read.parquet(scratch).count() == 3
+
+
+def test_statements_are_checked_against_their_schema(spark):
+    from ledgerloom.sources.xml import parse_statement_docs, statement_rows
+    acct = "<statements><acct id='1'>{}</acct></statements>"
+    docs = {"good": acct.format("<txn> 5 </txn><txn>-6</txn>"), "child": acct.format("<txn>5</txn><fee>3</fee>"),
+            "attribute": "<statements><acct id='1' foo='2'><txn>5</txn></acct></statements>", "word": acct.format("<txn>z</txn>"),
+            "cut": acct.format("<txn>5</txn>")[:40], "text": "plain text", "empty": "", "none": None,
+            "prefix": "<s:statements xmlns:s='u'><s:acct id='2'><s:txn>5</s:txn></s:acct></s:statements>"}
+    parsed = parse_statement_docs(spark.createDataFrame(list(docs.items()), "file_name string, xml string"))
+    assert {r.file_name for r in parsed.where("valid").collect()} == {"good", "prefix"}
+    assert sorted(tuple(r) for r in statement_rows(parsed).collect()) == [
+        ("good", "1", " 5 "), ("good", "1", "-6"), ("prefix", "2", "5")]
