@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 MONTH_ABBREVIATIONS = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN",
                        "JUL", "AUG", "SEP", "OCT", "NOV", "DEC"]
 
-_DD_MMM_YY = r"^[0-9]{2}-[A-Za-z]{3}-[0-9]{2}$"
+_DD_MMM_YY = r"^[0-9]{2}-[A-Za-z]{3}-[0-9]{2}\z"
 
 
 def _col(c) -> Column:
@@ -44,7 +44,7 @@ def parse_dd_mmm_yy(text) -> Column:
 def parse_yyyymmdd(text) -> Column:
     """``yyyyMMdd`` text to a DATE; null unless it is a real calendar date."""
     t = _col(text)
-    return F.when(t.rlike(r"^[0-9]{8}$"), F.try_to_date(t, "yyyyMMdd"))
+    return F.when(t.rlike(r"^[0-9]{8}\z"), F.try_to_date(t, "yyyyMMdd"))
 
 
 def utc_midnight_epoch(date) -> Column:

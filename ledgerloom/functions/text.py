@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 def strip_one_cr(c) -> Column:
     """Remove a single trailing carriage return."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(col, "\r$", "")
+    return F.regexp_replace(col, "\r\\z", "")
 
 
 def _field_text(field: T.StructField) -> Column:

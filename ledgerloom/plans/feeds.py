@@ -27,7 +27,7 @@ from ledgerloom.plans.tables import read_table
 from ledgerloom.sources.files import numbered_lines
 from ledgerloom.session import new_work_dir
 
-TRAILER_COUNT = r"^TRL\|?([0-9]+)$"
+TRAILER_COUNT = r"^TRL\|?([0-9]+)\z"
 OK = "OK"
 
 
@@ -184,8 +184,8 @@ def feed_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- landing
 
-AMOUNT = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
-SIGNED_INT = r"^[+-]?[0-9]+$"
+AMOUNT = r"^[+-]?[0-9]+(\.[0-9]{1,2})?\z"
+SIGNED_INT = r"^[+-]?[0-9]+\z"
 
 DELIMITED_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),

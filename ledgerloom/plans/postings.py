@@ -24,7 +24,7 @@ from ledgerloom.session import new_work_dir
 from ledgerloom.sinks.files import count_data_files, size_estimate, write_sized_parquet
 from ledgerloom.sinks.partitions import partition_paths
 
-ACCT_KEY_PATTERN = r"^[0-9]{13}$"
+ACCT_KEY_PATTERN = r"^[0-9]{13}\z"
 
 
 def utc_hour(ts: Column) -> Column:

@@ -113,3 +113,13 @@ def test_printed_timestamp_is_utc_in_any_session_zone(spark):
         assert df.select(printed_row(df)).first()[0] == "[2026-01-05 05:00:00]"
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_patterns_reject_a_trailing_line_break(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerloom.functions.dates import parse_dd_mmm_yy, parse_yyyymmdd
+    from ledgerloom.functions.text import strip_one_cr
+    row = spark.range(1).select(parse_dd_mmm_yy(F.lit("05-Jan-26\n")), parse_yyyymmdd(F.lit("20260105\n")),
+                                strip_one_cr(F.lit("a\r\r")), strip_one_cr(F.lit("a\r\n"))).first()
+    assert tuple(row) == (None, None, "a\r", "a\r\n")
