@@ -29,8 +29,6 @@ KEY = "rowkey"
 # Largest change set, by the optimizer's size estimate, that mutations broadcast.
 # Above it they fall back to a shuffled full outer join.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
-# Most distinct prefix lengths a prefix join accepts; each costs one key substring per row.
-MAX_PREFIX_LENGTHS = 256
 
 
 # ---------------------------------------------------------------- projection
@@ -122,11 +120,13 @@ def lookup_keys(table: DataFrame, keys: DataFrame, key_col: str, keep_misses: bo
     """One output row per requested key, repeats included.
 
     A hit returns the table's row. A miss returns an all-null row (rowkey
-    included) when ``keep_misses``, else nothing.
+    included) when ``keep_misses``, else nothing. The table is first cut down to the
+    requested keys, so a small request is broadcast and the table never shuffled.
     """
     probe = keys.select(F.col(f"`{key_col}`").alias("_probe_key"))
-    joined = probe.join(table, probe["_probe_key"] == table[key], "left" if keep_misses else "inner")
-    return joined.select(*[table[c] for c in table.columns])
+    hits = table.join(probe.distinct(), F.col(f"`{key}`") == F.col("_probe_key"), "left_semi")
+    joined = probe.join(hits, F.col("_probe_key") == F.col(f"`{key}`"), "left" if keep_misses else "inner")
+    return joined.select(*[F.col(f"`{c}`") for c in table.columns])
 
 
 def prefix_join(table: DataFrame, probes: DataFrame, prefix_col: str, value_col: str | None = None,
@@ -147,8 +147,6 @@ def prefix_join(table: DataFrame, probes: DataFrame, prefix_col: str, value_col:
         cols.append(F.col(f"`{value_col}`").alias("_pvalue"))
     p = probes.select(*cols).where(F.col("_prefix").isNotNull())
     lengths = sorted(r[0] for r in p.select(F.length("_prefix")).distinct().collect())
-    if len(lengths) > MAX_PREFIX_LENGTHS:
-        raise ValueError(f"{len(lengths)} distinct prefix lengths; at most {MAX_PREFIX_LENGTHS}")
     if not lengths:
         return table.limit(0)
     t = (table

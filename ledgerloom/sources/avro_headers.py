@@ -61,7 +61,7 @@ def header_schema(buf: bytes) -> str | None:
                 return value.decode("utf-8")
 
 
-def read_avro_schemas(spark: SparkSession, path: str, glob: str = "*.avro", max_header: int = 1 << 20) -> DataFrame:
+def read_avro_schemas(spark: SparkSession, path: str, glob: str = "*.avro") -> DataFrame:
     """One row per Avro file under ``path``: ``path``, ``schema_json`` (null when unreadable)."""
 
     def read(batches):
@@ -79,7 +79,7 @@ def read_avro_schemas(spark: SparkSession, path: str, glob: str = "*.avro", max_
                                 schema = header_schema(buf)
                                 break
                             except _Short:
-                                if want >= min(int(length), max_header):
+                                if want >= int(length):
                                     break
                                 want *= 4
                 except (OSError, UnicodeDecodeError):
