@@ -8,6 +8,7 @@ from collected import rows
 from ledgerloom.operators import keyed
 from ledgerloom.operators.versions import CHANGE_ORDER
 from ledgerloom.plans.positions import POSITION_VALUES
+from ledgerloom.streaming import postings
 from ledgerloom.streaming.batches import VersionedBatchWriter
 from ledgerloom.streaming.positions import position_upsert_step
 
@@ -100,3 +101,27 @@ def test_posting_messages_parse(spark):
     out = parse_posting_messages(raw).collect()
     assert out[0]["event_id"] == 1 and out[0]["amount_cents"] == -5 and out[0]["acct_key"] == "001"
     assert out[1]["event_id"] is None
+
+
+def test_dedup_passes_late_messages_once(spark, scratch):
+    """Files arrive out of ingest order, a message comes again much later, and a batch is repeated."""
+    columns = [f.split()[0] for f in postings.POSTING_SCHEMA.split(", ")]
+    landing, out, checkpoint = f"{scratch}/in", f"{scratch}/out", f"{scratch}/checkpoint"
+
+    def land(*messages):
+        df = spark.createDataFrame([(i, f"2026-01-{day:02d} 10:00:00") for i, day in messages], "event_id long, day string")
+        fields = [F.col("event_id") if c == "event_id" else F.col("day").cast("timestamp").alias(c) if c == "ingest_ts"
+                  else F.lit(None).cast(kind).alias(c) for c, kind in (f.split() for f in postings.POSTING_SCHEMA.split(", "))]
+        df.select(*fields).coalesce(1).write.mode("append").parquet(landing)
+
+    def run():
+        postings.start_dedup(postings.file_posting_stream(spark, landing), out, checkpoint).awaitTermination()
+        return sorted(r.event_id for r in spark.read.parquet(out).select(*columns).collect())
+
+    land((1, 10), (1, 10))
+    land((2, 11), (1, 10))
+    land((3, 2), (4, 11))
+    assert run() == [1, 2, 3, 4]
+    land((3, 2), (5, 1))
+    assert run() == [1, 2, 3, 4, 5]
+    assert postings.new_messages(spark.read.parquet(landing), out).count() == 0
