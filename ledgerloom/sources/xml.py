@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# XSD of an account statement row: an optional id attribute and any number of integer txn children.
+from ledgerloom.session import hadoop_fs
+
+# XSD of a statement document: accounts with an optional id and any number of integer txn
+# children. What else stands beside the accounts is not checked.
 STATEMENT_XSD = """<?xml version="1.0" encoding="UTF-8"?>
 <xs:schema xmlns:xs="http://www.w3.org/2001/XMLSchema">
   <xs:element name="acct">
@@ -17,6 +20,12 @@ STATEMENT_XSD = """<?xml version="1.0" encoding="UTF-8"?>
       <xs:attribute name="id" type="xs:string"/>
     </xs:complexType>
   </xs:element>
+  <xs:element name="statements">
+    <xs:complexType mixed="true">
+      <xs:sequence><xs:any processContents="lax" minOccurs="0" maxOccurs="unbounded"/></xs:sequence>
+      <xs:anyAttribute processContents="skip"/>
+    </xs:complexType>
+  </xs:element>
 </xs:schema>
 """
 
@@ -52,39 +61,43 @@ def read_validated_xml(spark: SparkSession, path: str, row_tag: str, xsd_path: s
 
 # Shape of a statement document: accounts with an id and their txn texts.
 STATEMENT_DOC = "acct array<struct<_id: string, txn: array<string>>>, _unread string"
-# Everything inside an acct element that its schema does not allow.
-NOT_ALLOWED = "count(" + " | ".join("//*[local-name()='acct']" + p for p in (
-    "/*[not(local-name()='txn')]", "/@*[not(local-name()='id')]", "/*/*", "/*/@*")) + ")"
-INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*\z"
 
 
-def parse_statement_docs(docs: DataFrame, xml_col: str = "xml", file_col: str = "file_name") -> DataFrame:
-    """Parse each statement document (one file per row) without leaving its row.
+def write_statement_xsd(spark: SparkSession, folder: str) -> str:
+    """Write the statement schema to ``folder``, shared by all executors; returns its path."""
+    path = f"{folder}/statement.xsd"
+    fs, target = hadoop_fs(spark, path)
+    out = fs.create(target)
+    out.write(bytearray(STATEMENT_XSD.encode()))
+    out.close()
+    return path
+
+
+def parse_statement_docs(docs: DataFrame, xsd_path: str, xml_col: str = "xml", file_col: str = "file_name",
+                         keep: tuple[str, ...] = ()) -> DataFrame:
+    """Parse each statement document (one file per row) and check it against the XSD.
 
-    Returns file_name, ``valid`` and ``accts``, texts as written. A document is valid if
-    it is well-formed, its acct elements hold nothing but an id attribute and txn
-    children, and every txn is an optionally signed integer.
+    Returns the ``keep`` columns, file_name, ``status`` and ``accts``, texts as written.
+    Status is MALFORMED for text that is not well-formed XML (or null), INVALID if an
+    acct element breaks the schema, else VALID. Namespace prefixes are ignored.
     """
-    doc = F.from_xml(F.col(xml_col), STATEMENT_DOC, {
-        "ignoreNamespace": "true", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_unread",
-        "ignoreSurroundingSpaces": "false"})
-    parsed = docs.select(F.col(file_col).alias("file_name"), F.col(xml_col).alias("_xml"), doc.alias("_doc"))
-    well_formed = F.col("_xml").isNotNull() & F.col("_doc._unread").isNull()
-    # XPath fails on text that is not XML, so only well-formed documents reach it.
-    allowed = F.when(well_formed, F.xpath_int("_xml", F.lit(NOT_ALLOWED)) == 0).otherwise(False)
-    txns = F.flatten(F.transform(F.coalesce(F.col("_doc.acct"), F.array()),
-                                 lambda a: F.coalesce(a["txn"], F.array().cast("array<string>"))))
-    bad: Column = F.exists(txns, lambda t: ~F.coalesce(t.rlike(INTEGER_TEXT), F.lit(False)))
-    return parsed.select("file_name", (allowed & ~bad).alias("valid"),
-                         F.col("_doc.acct").alias("accts"))
+    options = {"ignoreNamespace": "true", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_unread",
+               "ignoreSurroundingSpaces": "false"}
+    no_prefixes = F.regexp_replace(xml_col, r"(</?)[\w.-]+:", "$1")
+    checked = F.from_xml(no_prefixes, STATEMENT_DOC, options | {"rowValidationXSDPath": xsd_path})
+    parsed = docs.select(*keep, F.col(file_col).alias("file_name"), F.col(xml_col).isNull().alias("_missing"),
+                         F.from_xml(xml_col, STATEMENT_DOC, options).alias("_doc"), checked["_unread"].alias("_breaks"))
+    status = (F.when(F.col("_missing") | F.col("_doc._unread").isNotNull(), "MALFORMED")
+              .when(F.col("_breaks").isNotNull(), "INVALID").otherwise("VALID"))
+    return parsed.select(*keep, "file_name", status.alias("status"), F.col("_doc.acct").alias("accts"))
 
 
 def statement_rows(parsed: DataFrame) -> DataFrame:
     """One row per txn child of the valid documents: file_name, _id, txn."""
-    accts = parsed.where("valid").select("file_name", F.explode("accts").alias("a"))
+    accts = parsed.where("status = 'VALID'").select("file_name", F.explode("accts").alias("a"))
     return accts.select("file_name", F.col("a._id").alias("_id"), F.explode("a.txn").alias("txn"))
 
 
 def failed_statements(parsed: DataFrame) -> DataFrame:
-    """The files that fail validation, to be reported."""
-    return parsed.where(~F.col("valid")).select("file_name")
+    """The files that fail validation, with their status, to be reported."""
+    return parsed.where("status <> 'VALID'").drop("accts")

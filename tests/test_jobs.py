@@ -151,7 +151,7 @@ def test_statement_failures_are_reported(spark, scratch):
                                   ("bad.xml", "<statements><acct id='2'><txn>x</txn></acct></statements>")],
                                  "file_name string, xml string")
     load = load_statements(spark, docs, scratch)
-    assert rows(load.failures) == [("bad.xml",)]
+    assert rows(load.failures) == [("bad.xml", "INVALID")]
     assert rows(load.rows) == [("ok.xml", "1", "5")]
 
 

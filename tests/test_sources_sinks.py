@@ -12,7 +12,8 @@ from ledgerloom.sinks.files import count_data_files, file_count, size_estimate,
 from ledgerloom.sinks.partitions import replace_partitions, touched_partitions
 from ledgerloom.sources.files import read_avro, read_csv, read_lines, read_records, record_delimiter
 from ledgerloom.sources.mainframe import POSN_ASCII, decode_records, split_fixed_records
-from ledgerloom.sources.xml import STATEMENT_XSD, explode_child, parse_statement_docs, read_validated_xml, statement_rows
+from ledgerloom.sources.xml import (STATEMENT_XSD, explode_child, parse_statement_docs, read_validated_xml, statement_rows,
+                                    write_statement_xsd)
 
 
 def _write_bytes(spark, path, data: bytes):
@@ -121,14 +122,14 @@ def test_validated_xml_read(spark, scratch):
         read_validated_xml(spark, f"{scratch}/bad", "acct", f"{scratch}/s.xsd", explode_col="txn").collect()
 
 
-def test_statement_documents(spark):
+def test_statement_documents(spark, scratch):
     docs = spark.createDataFrame([
         ("f1", "<statements xmlns:s='u'><s:acct id='1'><s:txn>1</s:txn><s:txn>-2</s:txn></s:acct><acct id='2'/></statements>"),
         ("f2", "<statements><acct id='3'><txn>z</txn><txn>4</txn></acct></statements>"),
         ("f3", "<statements><acct id='1'><txn>5</txn></acct></statements>")], "file_name string, xml string")
-    parsed = parse_statement_docs(docs)
+    parsed = parse_statement_docs(docs, write_statement_xsd(spark, scratch))
     assert rows(statement_rows(parsed)) == [("f1", "1", "-2"), ("f1", "1", "1"), ("f3", "1", "5")]
-    assert rows(parsed.where("not valid").select("file_name")) == [("f2",)]
+    assert rows(parsed.where("status <> 'VALID'").select("file_name", "status")) == [("f2", "INVALID")]
 
 
 def test_explode_wraps_scalar(spark):
@@ -158,14 +159,17 @@ def test_overwrite_refuses_folder_being_read(spark, scratch):
     assert spark.read.parquet(scratch).count() == 3
 
 
-def test_statements_are_checked_against_their_schema(spark):
-    from ledgerloom.sources.xml import parse_statement_docs, statement_rows
+def test_statements_are_checked_against_their_schema(spark, scratch):
     acct = "<statements><acct id='1'>{}</acct></statements>"
     docs = {"good": acct.format("<txn> 5 </txn><txn>-6</txn>"), "child": acct.format("<txn>5</txn><fee>3</fee>"),
             "attribute": "<statements><acct id='1' foo='2'><txn>5</txn></acct></statements>", "word": acct.format("<txn>z</txn>"),
+            "inner": acct.format("<txn a='1'>5</txn>"), "loose": acct.format("hello<txn>5</txn>"),
             "cut": acct.format("<txn>5</txn>")[:40], "text": "plain text", "empty": "", "none": None,
             "prefix": "<s:statements xmlns:s='u'><s:acct id='2'><s:txn>5</s:txn></s:acct></s:statements>"}
-    parsed = parse_statement_docs(spark.createDataFrame(list(docs.items()), "file_name string, xml string"))
-    assert {r.file_name for r in parsed.where("valid").collect()} == {"good", "prefix"}
+    parsed = parse_statement_docs(spark.createDataFrame(list(docs.items()), "file_name string, xml string"),
+                                  write_statement_xsd(spark, scratch))
+    status = {r.file_name: r.status for r in parsed.collect()}
+    assert {f for f, s in status.items() if s == "VALID"} == {"good", "prefix"}
+    assert {f for f, s in status.items() if s == "MALFORMED"} == {"cut", "text", "empty", "none"}
     assert sorted(tuple(r) for r in statement_rows(parsed).collect()) == [
         ("good", "1", " 5 "), ("good", "1", "-6"), ("prefix", "2", "5")]
