@@ -69,13 +69,8 @@ class Chain:
                         persisted.append(current)
                     step.fn(current, self.batch_id)
         except SkipBatch as e:
-            for df in persisted:
-                df.unpersist()
             return ChainResult(self.batch_id, False, None, str(e))
-        except HaltBatch:
+        finally:
             for df in persisted:
                 df.unpersist()
-            raise
-        for df in persisted:
-            df.unpersist()
         return ChainResult(self.batch_id, True, current)

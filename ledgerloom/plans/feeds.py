@@ -161,7 +161,7 @@ def check_and_land(spark: SparkSession, lines: DataFrame, controls: DataFrame, o
     ok = validation.where(F.col("status") == OK)
     landed = body_lines(lines, ok).withColumn("bus_date", name_part("file_name", 3))
     land_path, q_path = f"{out_dir}/landed", f"{out_dir}/quarantine"
-    landed.write.partitionBy("bus_date").parquet(land_path)
+    landed.hint("rebalance", "bus_date").write.partitionBy("bus_date").parquet(land_path)
     validation.where(F.col("status") != OK).select(*VALIDATION_COLUMNS).write.parquet(q_path)
     return FeedCheck(validation.select(*VALIDATION_COLUMNS), land_path, q_path)
 
@@ -254,7 +254,8 @@ def land_split(spark: SparkSession, split: DataFrame, schema: T.StructType, out_
     good_path, bad_path = f"{out_dir}/landed", f"{out_dir}/quarantine"
     kept = split.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        kept.where("_good").select(*schema.names).write.partitionBy("bus_date").parquet(good_path)
+        (kept.where("_good").select(*schema.names).hint("rebalance", "bus_date")  # few files per date
+         .write.partitionBy("bus_date").parquet(good_path))
         kept.where(~F.col("_good")).select("file_name", "line_no", "reason", "line").write.parquet(bad_path)
     finally:
         kept.unpersist()
