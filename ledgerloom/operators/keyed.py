@@ -115,6 +115,12 @@ def prefix_key_scan(table: DataFrame, prefix: str, key_name: str = KEY, key: str
 
 # ------------------------------------------------------------------ lookups
 
+def lookup_rows(table: DataFrame, keys: DataFrame, key_col: str, key: str = KEY) -> DataFrame:
+    """The table's rows whose key is requested, each once. A small request never shuffles the table."""
+    wanted = keys.select(F.col(f"`{key_col}`").alias("_probe_key")).distinct()
+    return table.join(wanted, F.col(f"`{key}`") == F.col("_probe_key"), "left_semi")
+
+
 def lookup_keys(table: DataFrame, keys: DataFrame, key_col: str, keep_misses: bool = True,
                 key: str = KEY) -> DataFrame:
     """One output row per requested key, repeats included.
@@ -124,7 +130,7 @@ def lookup_keys(table: DataFrame, keys: DataFrame, key_col: str, keep_misses: bo
     requested keys, so a small request is broadcast and the table never shuffled.
     """
     probe = keys.select(F.col(f"`{key_col}`").alias("_probe_key"))
-    hits = table.join(probe.distinct(), F.col(f"`{key}`") == F.col("_probe_key"), "left_semi")
+    hits = lookup_rows(table, probe, "_probe_key", key)
     joined = probe.join(hits, F.col("_probe_key") == F.col(f"`{key}`"), "left" if keep_misses else "inner")
     return joined.select(*[F.col(f"`{c}`") for c in table.columns])
 

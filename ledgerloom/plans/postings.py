@@ -34,13 +34,13 @@ def utc_hour(ts: Column) -> Column:
 
 # ------------------------------------------------------- transaction table
 
-def transaction_rows(current: DataFrame) -> DataFrame:
-    """Current posting versions shaped as keyed transaction rows, ``bus_dt`` parsed."""
+def transaction_rows(current: DataFrame, *more: Column) -> DataFrame:
+    """Current posting versions shaped as keyed transaction rows, ``bus_dt`` parsed; ``more`` columns follow."""
     return current.select(
         joined_key("acct_key", "txn_id").alias("rowkey"), "acct_key", "txn_id",
         parse_dd_mmm_yy("bus_date").alias("bus_dt"),
         F.upper(F.trim(F.col("txn_type"))).alias("txn_type"),
-        "amount_cents", "ccy", "channel", "seq", "event_ts")
+        "amount_cents", "ccy", "channel", "seq", "event_ts", *more)
 
 
 def valid_transactions(postings: DataFrame) -> DataFrame:
@@ -103,6 +103,30 @@ def transaction_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(index_path)
 
 
+def transactions_by_index(requests: DataFrame, index: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The transactions of each requested account and day (``probe`` is an index key).
+
+    The index names the row keys to fetch, so the transaction table is cut down to those
+    before it meets the requests. A request that finds nothing gives one row of nulls.
+    """
+    listed = keyed.lookup_rows(index, requests.select("probe"), "probe", key="index_key")
+    wanted = listed.select("index_key", F.explode("txn_ids").alias("_id"), "acct_key").select(
+        "index_key", joined_key("acct_key", "_id").alias("_rowkey"))
+    rows = keyed.lookup_rows(transactions, wanted, "_rowkey")
+    found = wanted.join(rows, wanted["_rowkey"] == rows["rowkey"]).select(
+        "index_key", "txn_id", "txn_type", "amount_cents", "ccy", "event_ts")
+    return requests.join(found, requests["probe"] == found["index_key"], "left").select(
+        "probe_id", "probe", "txn_id", "txn_type", "amount_cents", "ccy", "event_ts")
+
+
+def indexed_transaction_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch the transactions of each KEY probe's account and day through the stored index."""
+    load = load_transactions(spark, read_table(spark, data_dir, "posting_events"), new_work_dir(spark, "transactions"))
+    keyed.write_keyed(build_transaction_index(load.table), load.path + "_index", key="index_key")
+    requests = read_table(spark, data_dir, "probes").where(F.col("probe_kind") == "KEY").select("probe_id", "probe")
+    return transactions_by_index(requests, spark.read.parquet(load.path + "_index"), load.table)
+
+
 def posting_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every transaction, all columns unchanged."""
     return current_postings(read_table(spark, data_dir, "posting_events"))

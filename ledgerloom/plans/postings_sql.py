@@ -144,3 +144,9 @@ FROM (SELECT DISTINCT bus_date FROM posting_events WHERE bus_date IS NOT NULL)
 SIZED_PARQUET_WRITE_SQL = f"""
 SELECT n_files, (SELECT count(*) FROM posting_events) AS n_rows FROM ({OUTPUT_SIZE_ESTIMATE_SQL})
 """
+
+INDEXED_TRANSACTION_LOOKUP_SQL = VALID + """
+SELECT q.probe_id, q.probe, v.txn_id, upper(trim(v.txn_type, ' ')) AS txn_type, v.amount_cents, v.ccy, v.event_ts
+FROM probes q LEFT JOIN v ON q.probe = v.acct_key || '#' || CAST(CAST(epoch(v.bus_dt) AS BIGINT) AS VARCHAR)
+WHERE q.probe_kind = 'KEY'
+"""

@@ -17,8 +17,6 @@ def partition_paths(batch: DataFrame, cols: list[str]) -> DataFrame:
     return batch.select(*cols).distinct().select(F.concat(*parts).alias("part_path"))
 
 
-
-
 def touched_partitions(batch: DataFrame, cols: Sequence[str]) -> DataFrame:
     """The distinct ``a=x/b=y/`` partition paths a batch will write."""
     return partition_paths(batch, list(cols))
@@ -39,6 +37,15 @@ def replace_partitions(spark: SparkSession, batch: DataFrame, path: str, cols: S
         recover_partitions(spark, table)
 
 
+def replace_table_partitions(spark: SparkSession, batch: DataFrame, table: str) -> None:
+    """Replace exactly the partitions of catalog table ``table`` that ``batch`` holds rows for.
+
+    The catalog knows the table's location and partition columns, and lists new partitions at once.
+    """
+    (batch.select(*spark.table(table).columns).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").insertInto(table))
+
+
 def recover_partitions(spark: SparkSession, table: str) -> DataFrame:
     """Register partition folders written outside the catalog; returns the listed partitions."""
     spark.catalog.recoverPartitions(table)

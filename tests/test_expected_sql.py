@@ -12,7 +12,7 @@ import os
 import duckdb
 import pytest
 
-from ledgerloom.plans import (feeds, feeds_sql, fx, fx_sql, mainframe, mainframe_sql, positions, positions_sql,
+from ledgerloom.plans import (closing, closing_sql, feeds, feeds_sql, fx, fx_sql, mainframe, mainframe_sql, positions, positions_sql,
                               postings, postings_sql, statements, statements_sql, upkeep)
 
 JOBS = [
@@ -37,6 +37,9 @@ JOBS = [
     (positions.select_by_type, positions_sql.SELECT_BY_TYPE_SQL),
     (postings.eod_transaction_load, postings_sql.EOD_TRANSACTION_LOAD_SQL),
     (postings.transaction_index_build, postings_sql.TRANSACTION_INDEX_BUILD_SQL),
+    (postings.indexed_transaction_lookup, postings_sql.INDEXED_TRANSACTION_LOOKUP_SQL),
+    (closing.business_day_restatement, closing_sql.BUSINESS_DAY_RESTATEMENT_SQL),
+    (closing.position_break_report, closing_sql.POSITION_BREAK_REPORT_SQL),
     (postings.posting_latest_version, postings_sql.POSTING_LATEST_VERSION_SQL),
     (postings.daily_account_net_movement, postings_sql.DAILY_ACCOUNT_NET_MOVEMENT_SQL),
     (postings.running_account_balance, postings_sql.RUNNING_ACCOUNT_BALANCE_SQL),
