@@ -78,3 +78,26 @@ SELECT k.file_name, k.rec_no, k.rowkey,
             WHEN p.qty = k.qty AND p.mkt_val_cents = k.mkt_val * 100 THEN 'MATCH' ELSE 'DIFF' END AS status
 FROM k LEFT JOIN positions p ON p.rowkey = k.rowkey
 """
+
+# The last good record per row key sets its columns; the others keep their stored values.
+MAINFRAME_POSITION_LOAD_SQL = POSITION_MAINFRAME_RECONCILIATION_SQL.split("SELECT k.file_name", 1)[0] + """,
+l AS (SELECT * FROM k WHERE rowkey IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY rowkey ORDER BY file_name DESC, rec_no DESC) = 1)
+SELECT coalesce(p.rowkey, l.rowkey) AS rowkey, coalesce(rtrim(l.acct_key, ' '), p.acct_key) AS acct_key,
+       coalesce(CAST(split_part(l.rowkey, '#', 2) AS BIGINT), p.posn_as_of_dt) AS posn_as_of_dt, p.product_code,
+       coalesce(l.qty, p.qty) AS qty, coalesce(CAST(l.mkt_val * 100 AS BIGINT), p.mkt_val_cents) AS mkt_val_cents,
+       CASE WHEN l.rowkey IS NULL THEN p.ccy ELSE l.ccy END AS ccy, p.status, p.note
+FROM l FULL JOIN positions p ON p.rowkey = l.rowkey
+"""
+
+# Holds for records as long as their count says.
+MAINFRAME_FILE_TOTALS_SQL = "WITH a AS (" + MAINFRAME_TXN_ARRAY_DECODE_SQL + """),
+o AS (SELECT *, coalesce(bool_and(txn_cnt <= 12 AND txn_cnt IS NOT NULL) OVER (
+                  PARTITION BY file_name ORDER BY record_id), true) AS framed FROM a),
+b AS (SELECT file_name, sum(octet_length(record))::BIGINT AS n_bytes FROM mf_records WHERE layout = 'TXN_VAR' GROUP BY 1)
+SELECT b.file_name, b.n_bytes, bool_and(framed) AS complete, count(*) FILTER (framed) AS n_records,
+       count(DISTINCT rtrim(acct_key, ' ')) FILTER (framed) AS n_accounts,
+       coalesce(sum(txn_cnt) FILTER (framed), 0)::BIGINT AS n_amounts,
+       coalesce(sum(list_sum(txn_amts)) FILTER (framed), 0)::DECIMAL(38, 2) AS total_amount
+FROM o JOIN b USING (file_name) GROUP BY 1, 2
+"""

@@ -1,14 +1,18 @@
 """Readers that take files apart: mainframe records, Avro headers, numbered lines."""
 
+import datetime
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from collected import rows
+from ledgerloom.plans.mainframe import load_position_files, transaction_file_totals
+from ledgerloom.plans.schema_drift import schema_drift
 from ledgerloom.session import hadoop_fs
 from ledgerloom.sources.avro_headers import group_by_schema, read_avro_schemas
 from ledgerloom.sources.files import avro_format, numbered_lines
-from ledgerloom.sources.mainframe import (DependingArray, Field, Layout, POSN_FIXED, decode_records,
+from ledgerloom.sources.mainframe import (DependingArray, Field, Layout, POSN_FIXED, TXN_VAR, decode_records,
                                           read_fixed_records, read_variable_records)
 
 
@@ -41,6 +45,25 @@ def test_fixed_records_by_byte_range(spark, scratch):
     assert outs[0][-1][:2] == (1, 4)
 
 
+def test_position_files_merge_by_last_good_record(spark, scratch):
+    """Later files win, bad records go aside, untouched columns stay, and a second load changes nothing."""
+    def posn(key, qty, day="20260105"):
+        return _posn(key, day, f"F0F0F0F0F0F0F0F{qty // 10}C{qty % 10}", "0000000012345C", "0001", "USD")
+
+    _write_bytes(spark, f"{scratch}/in/a.bin", posn("0010000000001", 11) + posn("0010000000002", 12))
+    _write_bytes(spark, f"{scratch}/in/b.bin", posn("0010000000001", 21) + posn("short", 1) + posn("0010000000001", 5, "20260231"))
+    key = "0010000000001#1767571200"
+    stored = spark.createDataFrame([(key, "0010000000001", 1767571200, "P", 1, 1, None, "open", "n")],
+                                   "rowkey string, acct_key string, posn_as_of_dt bigint, product_code string, qty bigint, "
+                                   "mkt_val_cents bigint, ccy string, status string, note string")
+    once = load_position_files(spark, f"{scratch}/in", stored, f"{scratch}/one", records_per_split=1)
+    twice = load_position_files(spark, f"{scratch}/in", once, f"{scratch}/two")
+    assert rows(once) == rows(twice) == [
+        (key, "0010000000001", 1767571200, "P", 21, 12345, "USD", "open", "n"),
+        ("0010000000002#1767571200", "0010000000002", 1767571200, None, 12, 12345, "USD", None, None)]
+    assert spark.read.parquet(f"{scratch}/one/decoded/accepted=false").count() == 2
+
+
 def test_variable_records_framing(spark, scratch):
     # N PIC 9, then PIC X(2) OCCURS 0 TO 3 DEPENDING ON N: three records [AB, CD], [EF], [].
     layout = Layout("V", (Field("n", 0, 1, "zoned"),),
@@ -51,6 +74,43 @@ def test_variable_records_framing(spark, scratch):
     assert [(r["record_id"], r["n"], r["items"]) for r in out] == [(0, 2, ["AB", "CD"]), (1, 1, ["EF"]), (2, 0, [])]
 
 
+def test_damaged_variable_file_counts_up_to_the_damage(spark, scratch):
+    """Files made up for the test: a whole one, one whose second count is no number, one cut off."""
+    def record(account, cents):
+        packed = b"".join(bytes.fromhex(f"{c:09d}C") for c in cents)
+        return (account.ljust(13) + f"{len(cents):02d}").encode("cp037") + packed
+
+    first, second = record("0010000000001", [150, 250]), record("0010000000002", [])
+    _write_bytes(spark, f"{scratch}/a.bin", first + second + first)
+    _write_bytes(spark, f"{scratch}/b.bin", first + second[:13] + b"??" + first)
+    _write_bytes(spark, f"{scratch}/c.bin", first + first[:-1])
+    got = rows(transaction_file_totals(spark, scratch))
+    n = len(first)
+    assert got == [("a.bin", 2 * n + 15, True, 3, 2, 4, Decimal("8.00")), ("b.bin", 2 * n + 15, False, 1, 1, 2, Decimal("4.00")),
+                   ("c.bin", 2 * n - 1, False, 1, 1, 2, Decimal("4.00"))]
+    with pytest.raises(Exception, match="cannot be framed"):
+        read_variable_records(spark, scratch, TXN_VAR).count()
+
+
+def test_schema_drift_reads_long_headers_and_sets_unreadable_ones_apart(spark, scratch):
+    """Fields that come, go and change type; a header above one MiB; a file that is no Avro file."""
+    fmt, when = avro_format(spark), datetime.datetime(2026, 1, 5)
+    files = {"x/one": ("id bigint, s string", ""), "x/two": ("id int", ""), "x/long": ("id bigint", "n" * (1 << 20))}
+    listing = []
+    for i, (name, (schema, long_name)) in enumerate(files.items()):
+        folder = f"{scratch}/landing/emea/{name}"
+        df = spark.createDataFrame([], schema)
+        df.coalesce(1).write.format(fmt).option("recordName", "R" + long_name).save(folder)
+        fs, p = hadoop_fs(spark, folder)
+        listing += [(s.getPath().toString().split(scratch, 1)[1], when + datetime.timedelta(days=i))
+                    for s in fs.listStatus(p) if s.getPath().getName().endswith(".avro")]
+    _write_bytes(spark, f"{scratch}/landing/emea/x/bad.avro", b"not an avro file")
+    known = spark.createDataFrame(listing, "path string, modification_time timestamp")
+    got = rows(schema_drift(spark, scratch, known, f"{scratch}/out"))
+    assert got == [("x", "id", 3, 0, 2, when, when + datetime.timedelta(days=2)), ("x", "s", 1, 2, 1, when, when)]
+    assert rows(spark.read.parquet(f"{scratch}/out/unreadable")) == [("/landing/emea/x/bad.avro",)]
+
+
 def test_avro_schema_inventory_from_headers(spark, scratch):
     fmt = avro_format(spark)
     spark.createDataFrame([(1, "a")], "id bigint, s string").coalesce(1).write.format(fmt).save(f"{scratch}/one")
