@@ -19,6 +19,7 @@ from ledgerloom.operators.mapping import POSITION_MAPPING, Mapper, Mapping
 from ledgerloom.operators.versions import CHANGE_ORDER, latest_per_key
 from ledgerloom.plans.tables import read_table
 from ledgerloom.session import new_work_dir, path_exists
+from ledgerloom.sinks.slices import Slices, key_range, touched_slices, write_slices
 from ledgerloom.streaming.batches import VersionedBatchWriter
 
 # Cells of a position that change batches carry.
@@ -241,6 +242,32 @@ def position_batch_replay(spark: SparkSession, data_dir: str) -> DataFrame:
                           new_work_dir(spark, "position_replay"))
 
 
+def fold_corrections(spark: SparkSession, stored: Slices, corrections: DataFrame, path: str) -> Slices:
+    """Fold corrections into a position table kept by key range; only touched ranges are read and rewritten."""
+    touched = touched_slices(corrections, key_range())
+    part = stored.read(spark, touched)
+    new = keyed.apply_change_log(part, corrections, POSITION_VALUES, ("seq", "correction_id"))
+    return write_slices(new.select(*part.columns), key_range(), path, stored, touched, ("rowkey",))
+
+
+def keyed_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the position corrections into the position table; report each key range before and after."""
+    out = new_work_dir(spark, "compaction")
+    corrections = read_table(spark, data_dir, "position_corrections")
+    old = write_slices(read_table(spark, data_dir, "positions"), key_range(), f"{out}/stored", sort_by=("rowkey",))
+    new = fold_corrections(spark, old, corrections, f"{out}/folded")
+
+    def count(rows: DataFrame, name: str, *more: F.Column) -> DataFrame:
+        return rows.groupBy(F.substring("rowkey", 1, 3).alias("key_range")).agg(F.count(F.lit(1)).alias(name), *more)
+
+    counted = [count(corrections.distinct(), "n_changes"), count(old.read(spark), "n_before"),
+               count(new.read(spark), "n_after", F.sum("qty").alias("qty_total"))]
+    changes, before, after = counted
+    both = changes.join(before, "key_range", "full").join(after, "key_range", "full")
+    n = {c: F.coalesce(c, F.lit(0)).alias(c) for c in ("n_changes", "n_before", "n_after")}
+    return both.select("key_range", F.col("n_changes").isNotNull().alias("touched"), *n.values(), "qty_total")
+
+
 # ------------------------------------------------------------------ mapping
 
 def mapped_projection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -142,3 +142,13 @@ t AS (SELECT b.b, p.rowkey, p.qty FROM b, positions p
       WHERE d.last_u IS NOT NULL AND (d.last_d IS NULL OR d.last_u > d.last_d))
 SELECT b AS batch_id, count(*) AS n_rows, sum(qty)::BIGINT AS qty_total FROM t GROUP BY b
 """
+
+KEYED_TABLE_COMPACTION_SQL = ("WITH a AS (" + EOD_POSITION_LOAD_SQL.replace("position_changes", "position_corrections")
+                              .replace("change_id", "correction_id") + """),
+r AS (SELECT left(rowkey, 3) AS key_range, 1 AS c, 0 AS b, 0 AS a, NULL AS qty FROM (SELECT DISTINCT * FROM position_corrections)
+      UNION ALL SELECT left(rowkey, 3), 0, 1, 0, NULL FROM positions
+      UNION ALL SELECT left(rowkey, 3), 0, 0, 1, qty FROM a)
+SELECT key_range, sum(c) > 0 AS touched, sum(c)::BIGINT AS n_changes, sum(b)::BIGINT AS n_before,
+       sum(a)::BIGINT AS n_after, sum(qty)::BIGINT AS qty_total
+FROM r GROUP BY key_range
+""")

@@ -150,3 +150,17 @@ SELECT q.probe_id, q.probe, v.txn_id, upper(trim(v.txn_type, ' ')) AS txn_type,
 FROM probes q LEFT JOIN v ON q.probe = v.acct_key || '#' || CAST(CAST(epoch(v.bus_dt) AS BIGINT) AS VARCHAR)
 WHERE q.probe_kind = 'KEY'
 """
+
+INTRADAY_TRANSACTION_CHANGES_SQL = f"""
+WITH m AS (SELECT *, {BUS_DT} AS bus_dt, max(seq) OVER (PARTITION BY txn_id ORDER BY ingest_ts, event_id
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS top FROM (SELECT DISTINCT * FROM posting_events)),
+c AS (SELECT *, bus_dt IS NOT NULL AS here, lag(bus_dt IS NOT NULL) OVER (PARTITION BY txn_id ORDER BY ingest_ts, event_id)
+             AS was_here FROM m WHERE top IS NULL OR seq >= top)
+SELECT event_id, ingest_ts, txn_id, CASE WHEN here THEN 'U' ELSE 'D' END AS op,
+       CASE WHEN here THEN acct_key || '#' || CAST(txn_id AS VARCHAR) END AS rowkey,
+       CASE WHEN here THEN acct_key END AS acct_key, bus_dt, CASE WHEN here THEN upper(trim(txn_type, ' ')) END AS txn_type,
+       CASE WHEN here THEN amount_cents END AS amount_cents, CASE WHEN here THEN ccy END AS ccy,
+       CASE WHEN here THEN channel END AS channel, CASE WHEN here THEN seq END AS seq,
+       CASE WHEN here THEN event_ts END AS event_ts
+FROM c WHERE here OR was_here
+"""

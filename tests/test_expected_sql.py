@@ -33,6 +33,7 @@ JOBS = [
     (positions.keyed_delete_by_key, positions_sql.KEYED_DELETE_BY_KEY_SQL),
     (positions.position_change_compaction, positions_sql.POSITION_CHANGE_COMPACTION_SQL),
     (positions.position_batch_replay, positions_sql.POSITION_BATCH_REPLAY_SQL),
+    (positions.keyed_table_compaction, positions_sql.KEYED_TABLE_COMPACTION_SQL),
     (positions.mapped_projection, positions_sql.MAPPED_PROJECTION_SQL),
     (positions.select_by_type, positions_sql.SELECT_BY_TYPE_SQL),
     (postings.eod_transaction_load, postings_sql.EOD_TRANSACTION_LOAD_SQL),

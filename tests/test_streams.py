@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from collected import rows
 from ledgerloom.operators import keyed
 from ledgerloom.operators.versions import CHANGE_ORDER
-from ledgerloom.plans.positions import POSITION_VALUES
+from ledgerloom.plans.positions import POSITION_VALUES, fold_corrections
+from ledgerloom.plans.postings import valid_transactions
+from ledgerloom.sinks.slices import key_range, write_slices
 from ledgerloom.streaming import postings
 from ledgerloom.streaming.batches import VersionedBatchWriter
-from ledgerloom.streaming.positions import position_upsert_step
+from ledgerloom.streaming.positions import POSITION_OUTPUTS, position_upsert_step
 
 POSITIONS = ("rowkey string, acct_key string, posn_as_of_dt bigint, product_code string, qty bigint, "
              "mkt_val_cents bigint, ccy string, status string, note string")
@@ -31,7 +33,7 @@ def test_position_stream_replay_and_order(spark, scratch):
                                   ("A1#2", "A1", 2, "P", 20, 200, "USD", None, "y")], POSITIONS)
     changes = _changes(spark)
     expected = rows(keyed.apply_change_log(base, changes, POSITION_VALUES, CHANGE_ORDER).select(*base.columns))
-    w = VersionedBatchWriter(spark, scratch, ["summary", "positions"], position_upsert_step(base))
+    w = VersionedBatchWriter(spark, scratch, POSITION_OUTPUTS, position_upsert_step(base))
     # The later batch (higher ids, lower seq for A1#1) arrives first; one batch is delivered twice.
     w(changes.where("change_id > 3"), 0)
     w(changes.where("change_id <= 3"), 1)
@@ -39,6 +41,22 @@ def test_position_stream_replay_and_order(spark, scratch):
     assert rows(w.latest()["positions"]) == expected
 
 
+def test_small_batch_leaves_other_slices_files_alone(spark, scratch):
+    t, n = dt.datetime(2026, 1, 5), 200
+    columns = "event_id bigint, txn_id bigint, seq bigint, ingest_ts timestamp, acct_key string, ccy string, amount_cents bigint"
+    w = VersionedBatchWriter(spark, scratch, ["versions", "balances"], postings.balance_step)
+    w(spark.createDataFrame([(i, i, 1, t, f"A{i}", "USD", 1) for i in range(n)], columns), 0)
+    before = w.latest()
+    w(spark.createDataFrame([(n, 7, 2, t, "A7", "USD", 5)], columns), 1)
+    restarted = VersionedBatchWriter(spark, scratch, ["versions", "balances"], postings.balance_step).latest()
+    for name in before:
+        old, new = before.slices[name].folders, restarted.slices[name].folders
+        assert len(old) > 20 and old.keys() == new.keys()
+        assert sum(old[s] != new[s] for s in old) == 1
+    assert restarted["versions"].count() == n
+    assert restarted["balances"].agg(F.sum("sum_cents")).first()[0] == n + 4
+
+
 def test_balance_stream_keeps_versions_in_state(spark, scratch):
     from ledgerloom.streaming.postings import POSTING_SCHEMA, balances_view, file_posting_stream, start_balances
 
@@ -125,3 +143,42 @@ def test_dedup_passes_late_messages_once(spark, scratch):
     land((3, 2), (5, 1))
     assert run() == [1, 2, 3, 4, 5]
     assert postings.new_messages(spark.read.parquet(landing), out).count() == 0
+
+
+def test_change_feed_rebuilds_the_table_for_any_split(spark, scratch):
+    """Corrections, a message that takes a transaction out, copies in later batches, a repeated batch, a restart."""
+    t = dt.datetime(2026, 1, 5)
+
+    def msg(event_id, txn_id, seq, bus_date, amount):
+        return (event_id, 0, event_id, txn_id, seq, "A", bus_date, t, t + dt.timedelta(hours=event_id), "DEBIT",
+                amount, "USD", None, "n")
+
+    good, bad = "05-Jan-26", "soon"
+    log = [msg(1, 10, 1, good, 100), msg(2, 11, 1, bad, 5), msg(3, 10, 3, good, 50), msg(4, 10, 2, good, 70),
+           msg(5, 12, 1, good, 1), msg(6, 12, 2, bad, 2), msg(7, 11, 1, good, 6), msg(8, 10, 3, good, 55)]
+    table = rows(valid_transactions(spark.createDataFrame(log, postings.POSTING_SCHEMA)))
+    empty = valid_transactions(spark.createDataFrame([], postings.POSTING_SCHEMA))
+    for cuts in ([0, 8], [0, 3, 6, 8]):
+        root = f"{scratch}/{len(cuts)}"
+        for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            w = VersionedBatchWriter(spark, root, ["changes"], postings.transaction_change_step, append=True)
+            batch = spark.createDataFrame(log[max(a - 1, 0):b] + log[:1], postings.POSTING_SCHEMA)
+            w(batch, i)
+            w(batch, i)
+        feed = postings.change_feed(w.latest()["changes"])
+        assert sorted((r.event_id, r.op) for r in feed.collect()) == [
+            (1, "U"), (3, "U"), (5, "U"), (6, "D"), (7, "U"), (8, "U")]
+        assert rows(postings.fold_changes(empty, feed)) == table
+
+
+def test_compaction_keeps_untouched_files(spark, scratch):
+    base = spark.createDataFrame([(f"{k}#1", k, 1, "P", 10, 100, "USD", "open", "x") for k in ("A10", "A20", "é/b", "Z")],
+                                 POSITIONS)
+    change = _changes(spark).where("change_id in (3, 4)").withColumnRenamed("change_id", "correction_id").withColumn(
+        "rowkey", F.when(F.col("op") == "U", "é/b#1").otherwise("Z#1"))
+    old = write_slices(base, key_range(), f"{scratch}/old")
+    new = fold_corrections(spark, old, change, f"{scratch}/new")
+    again = fold_corrections(spark, new, change, f"{scratch}/again")
+    assert sum(new.folders.get(s) == p for s, p in old.folders.items()) == 2
+    assert rows(new.read(spark)) == rows(again.read(spark)) and new.read(spark).count() == 3
+    assert old.read(spark).count() == 4
