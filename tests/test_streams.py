@@ -51,7 +51,7 @@ def test_small_batch_leaves_other_slices_files_alone(spark, scratch):
     restarted = VersionedBatchWriter(spark, scratch, ["versions", "balances"], postings.balance_step).latest()
     for name in before:
         old, new = before.slices[name].folders, restarted.slices[name].folders
-        assert len(old) > 20 and old.keys() == new.keys()
+        assert len(old) == postings.BUCKETS and old.keys() == new.keys()
         assert sum(old[s] != new[s] for s in old) == 1
     assert restarted["versions"].count() == n
     assert restarted["balances"].agg(F.sum("sum_cents")).first()[0] == n + 4
