@@ -27,8 +27,9 @@ from ledgerloom.operators.versions import latest_per_key
 KEY = "rowkey"
 
 # Largest change set, by the optimizer's size estimate, that mutations broadcast.
-# Above it they fall back to a shuffled full outer join.
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+# Above it they fall back to a shuffled full outer join. The estimate starts from compressed
+# file sizes, so a set at the limit can take many times as much memory.
+BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 
 
 # ---------------------------------------------------------------- projection
@@ -176,7 +177,7 @@ def require_keys(changes: DataFrame, key: str = KEY) -> DataFrame:
 
 
 def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df``; an upper bound for file scans."""
+    """The optimizer's size estimate of ``df``; for file scans it starts from the compressed size."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
