@@ -88,6 +88,21 @@ def test_shared_passages_are_found_inside_other_text(spark):
     assert links == {(9, 4): (100, 180, 0, 80), (6, 4): (30, 110, 0, 80)}
 
 
+def links(spark, texts):
+    df = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    return {(r.doc_id, r.other) for r in passages.near_duplicate_passages(df).collect()}
+
+
+def test_copies_are_linked_although_phrases_recur(spark):
+    rng = random.Random(10)
+    words = lambda n: ["".join(rng.choices("aeiounrst", k=6)) for _ in range(n)]
+    phrase, part = words(8), words(30)
+    recurring = [w for _ in range(6) for w in words(20) + phrase]
+    quoted = part + words(30)
+    assert links(spark, [recurring, recurring]) == {(1, 0)}
+    assert links(spark, [part + words(40) + quoted, words(20) + quoted]) == {(1, 0)}
+
+
 def test_apportion_gives_seats_to_the_highest_quotients():
     rng = random.Random(8)
     for _ in range(300):
