@@ -103,6 +103,25 @@ def test_copies_are_linked_although_phrases_recur(spark):
     assert links(spark, [part + words(40) + quoted, words(20) + quoted]) == {(1, 0)}
 
 
+def test_unchanged_parts_of_edited_texts_are_found():
+    rng = random.Random(11)
+    found = 0
+    for _ in range(60):
+        text = [rng.getrandbits(60) for _ in range(400)]
+        edited = [rng.getrandbits(60) if rng.random() < .03 else w for w in text[rng.randint(0, 50):]]
+        a, b = (passages.shingles([b"%d" % w for w in t]) for t in (text, edited))
+        runs = {tuple(b[i:i + 46].tolist()) for i in range(len(b) - 45)}
+        parts = passages.shared_passages(a, b, 46, .8)
+        for i in range(len(a) - 45):
+            if tuple(a[i:i + 46].tolist()) in runs:
+                found += 1
+                assert any(lo <= i and i + 46 <= hi for lo, hi, *_ in parts)
+        for lo, hi, lo_b, hi_b, similarity in parts:
+            x, y = set(a[lo:hi].tolist()), set(b[lo_b:hi_b].tolist())
+            assert hi - lo >= 46 and similarity == len(x & y) / len(x | y) >= .8
+    assert found > 100
+
+
 def test_apportion_gives_seats_to_the_highest_quotients():
     rng = random.Random(8)
     for _ in range(300):
