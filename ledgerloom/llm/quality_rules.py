@@ -5,7 +5,8 @@ A line fails as
 - punctuation noise: its words carry symbols or repeated exclamation marks instead of
   sentence punctuation;
 - navigation: its words are mostly separated by menu marks such as ``|``;
-- boilerplate: it holds a stock phrase of web pages and licence notices.
+- boilerplate: stock phrases of web pages and licence notices make up a fifth of its words
+  or more, so prose that mentions one stays.
 
 A document is kept if the lines that stay hold enough of its characters and the text as
 a whole is neither too short nor mostly repeated phrases. Everything runs in the JVM.
@@ -32,12 +33,18 @@ def _count(text: Column, pattern: str) -> Column:
     return F.regexp_count(text, F.lit(pattern))
 
 
+def _stock_words(line: Column) -> Column:
+    """How many words of the line belong to stock phrases."""
+    phrases = F.regexp_extract_all(F.lower(line), F.lit("|".join(BOILERPLATE)), 0)
+    return _count(F.array_join(phrases, " "), WORD_PATTERN)
+
+
 def line_fails(line: Column) -> Column:
     """True for a line that is punctuation noise, navigation or boilerplate."""
     return let(F.greatest(_count(line, WORD_PATTERN), F.lit(1)), lambda words:
                (_count(line, NOISE_MARKS) * 3 >= words)
                | ((_count(line, MENU_MARKS) >= 2) & (_count(line, MENU_MARKS) * 4 >= words))
-               | F.lower(line).rlike("|".join(BOILERPLATE)))
+               | (F.lower(line).rlike("|".join(BOILERPLATE)) & (_stock_words(line) * 5 >= words)))
 
 
 def _repeated_words(words: Column) -> Column:

@@ -67,6 +67,8 @@ def test_text_measures_count_repeated_windows(docs):
     ("Home | Products | Prices | Contact", True),
     ("BUY!! NOW!! CHEAP!! BOATS!!", True),
     ("Copyright 2020. All rights reserved.", True),
+    ("This work is licensed under the GNU General Public License, version 3.", True),
+    ("The town council met on Monday and agreed, after a long debate, to rewrite its privacy policy.", False),
     ("", False),
 ])
 def test_line_rules(spark, line, fails):
@@ -82,6 +84,12 @@ def test_documents_that_lose_most_of_their_text_are_rejected(spark):
     assert got == {1: True, 2: False, 3: False}
 
 
+def test_an_article_on_one_line_may_mention_a_stock_phrase(spark):
+    article = " ".join(f"On day {i} the council of town {i * 7} heard speaker {i * 3}." for i in range(20)) + " Its privacy policy was last."
+    r = quality_rules.apply_quality_rules(spark.createDataFrame([(1, article)], "doc_id long, text string")).first()
+    assert r.kept and r.clean_text == article
+
+
 def plain_fingerprint(text):
     words = WORD.findall(ascii_lower(text))
     grams = [" ".join(words[i:i + 3]) for i in range(len(words) - 2)] or ([" ".join(words)] if words else [])
