@@ -101,3 +101,15 @@ SELECT b.file_name, b.n_bytes, bool_and(framed) AS complete, count(*) FILTER (fr
        coalesce(sum(list_sum(txn_amts)) FILTER (framed), 0)::DECIMAL(38, 2) AS total_amount
 FROM o JOIN b USING (file_name) GROUP BY 1, 2
 """
+
+# The records of all files one after the other, up to the first whose count is unreadable.
+MAINFRAME_TRANSACTION_LOAD_SQL = "WITH a AS (" + MAINFRAME_TXN_ARRAY_DECODE_SQL + f"""),
+o AS (SELECT a.*, {_H} AS h,
+             sum(octet_length(record)) OVER (ORDER BY a.file_name, record_id) - octet_length(record) AS record_offset,
+             bool_and(coalesce(txn_cnt <= 12, false)) OVER (ORDER BY a.file_name, record_id) AS framed
+      FROM a JOIN mf_records m ON m.file_name = a.file_name AND m.rec_no = a.record_id AND m.layout = 'TXN_VAR')
+SELECT record_offset::BIGINT AS record_offset, i::INTEGER AS item_no, acct_key, txn_amts[i] AS amount
+FROM (SELECT record_offset, rtrim(acct_key, ' ') AS acct_key, txn_amts, unnest(range(1, len(txn_amts) + 1)) AS i
+      FROM o WHERE framed AND regexp_full_match(rtrim(acct_key, ' '), '[0-9]{{13}}')
+               AND regexp_full_match(substr(h, 31), '([0-9]{{9}}[CDF])*'))
+"""

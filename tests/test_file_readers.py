@@ -1,13 +1,14 @@
 """Readers that take files apart: mainframe records, Avro headers, numbered lines."""
 
 import datetime
+import random
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from collected import rows
-from ledgerloom.plans.mainframe import load_position_files, transaction_file_totals
+from ledgerloom.plans.mainframe import load_position_files, load_transaction_extract, transaction_file_totals
 from ledgerloom.plans.schema_drift import schema_drift
 from ledgerloom.session import hadoop_fs
 from ledgerloom.sources.avro_headers import group_by_schema, read_avro_schemas
@@ -74,6 +75,35 @@ def test_variable_records_framing(spark, scratch):
     assert [(r["record_id"], r["n"], r["items"]) for r in out] == [(0, 2, ["AB", "CD"]), (1, 1, ["EF"]), (2, 0, [])]
 
 
+def test_one_large_file_is_framed_alike_in_any_chunks(spark, scratch):
+    """Made-up records whose amounts look like counts, so that wrong starts frame well for a while."""
+    rng, data, offsets = random.Random(2), b"", []
+    for i in range(700):
+        amounts = [rng.choice(["F0F0F1F0F0", "F0F1F2F0F1", "000000100C", "0F0F0F0F0F"]) for _ in range(rng.randint(0, 12))]
+        offsets.append(len(data))
+        data += "".join(rng.choices("0123456789", k=13)).encode("cp037") + f"{len(amounts):02d}".encode("cp037") + bytes.fromhex("".join(amounts))
+    _write_bytes(spark, f"{scratch}/whole.bin", data)
+    _write_bytes(spark, f"{scratch}/cut.bin", data[:offsets[500] + 13] + b"?" + data[offsets[500] + 14:])
+    want = [(n, at, data[at:end]) for n, (at, end) in enumerate(zip(offsets, [*offsets[1:], len(data)]))]
+    for chunk in (75, 100, 1000, 1 << 20):
+        got = read_variable_records(spark, scratch, TXN_VAR, chunk_bytes=chunk, stop_at_damage=True, unframed=True).collect()
+        whole, cut = (sorted(((r.record_id, r.record_offset, bytes(r.record)) for r in got if r.path.endswith(name)), key=lambda r: r[1])
+                      for name in ("whole.bin", "cut.bin"))
+        assert whole == want and cut[:500] == want[:500]
+        assert {r[0] for r in cut[500:]} == {None} and b"".join(r[2] for r in cut[500:])[14:] == data[offsets[500] + 14:]
+
+
+def test_transaction_extract_keeps_bad_records(spark, scratch):
+    """A made-up extract: a good record, one with a bad account key, one with a bad sign, and a cut-off end."""
+    record = lambda key, *amounts: f"{key:<13}{len(amounts):02d}".encode("cp037") + bytes.fromhex("".join(amounts))
+    parts = [record("0010000000001", "000012345C", "000000100D"), record("001", "000000100C"), record("0010000000002", "000000100B"), b"\xf0"]
+    _write_bytes(spark, f"{scratch}/in/x.bin", b"".join(parts))
+    got = rows(load_transaction_extract(spark, f"{scratch}/in", f"{scratch}/out"))
+    assert got == [(0, 1, "0010000000001", Decimal("123.45")), (0, 2, "0010000000001", Decimal("-1.00"))]
+    errors = spark.read.parquet(f"{scratch}/out/errors").orderBy("record_offset").collect()
+    assert [(r.record_id, r.record_offset, bytes(r.record)) for r in errors] == [(1, 25, parts[1]), (2, 45, parts[2]), (None, 65, parts[3])]
+
+
 def test_damaged_variable_file_counts_up_to_the_damage(spark, scratch):
     """Files made up for the test: a whole one, one whose second count is no number, one cut off."""
     def record(account, cents):
