@@ -16,9 +16,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -136,35 +138,66 @@ def lookup_keys(table: DataFrame, keys: DataFrame, key_col: str, keep_misses: bo
     return joined.select(*[F.col(f"`{c}`") for c in table.columns])
 
 
+# Key ranges of a prefix join, and the most prefixes that are pushed down to the table's scan.
+KEY_RANGES, PUSHED_PREFIXES = 64, 64
+
+
+def _prefix_families(prefixes: DataFrame) -> DataFrame:
+    """(prefix, family): for each different prefix, those that it starts with, itself included."""
+    lengths = sorted(r[0] for r in prefixes.select(F.length("prefix")).distinct().collect())
+    starts = prefixes.select("prefix", F.explode(F.expr(
+        f"transform(filter(array({','.join(map(str, lengths)) or 'cast(null as int)'}), n -> n <= length(prefix)), n -> left(prefix, n))")).alias("start"))
+    return starts.join(prefixes.withColumnRenamed("prefix", "start"), "start").groupBy("prefix").agg(F.collect_list("start").alias("family"))
+
+
+def rows_under_prefixes(table: DataFrame, prefixes: DataFrame, key: str = KEY) -> DataFrame:
+    """(row, prefix) for every row of ``table`` and each of the different ``prefixes(prefix)`` that its key starts with.
+
+    Table and prefixes are cut at the same keys, and a prefix goes to every range it reaches
+    into. In key order, the last prefix before a row is the only one to look at: any other that
+    the row starts with, that prefix starts with too. So a row moves once, whatever the number of
+    prefixes and their lengths, and is repeated only for its matches. If the outermost
+    prefixes are few, the scan skips all other keys.
+    """
+    families = _prefix_families(prefixes)
+    roots = [r[0] for r in families.where("size(family) = 1").select("prefix").limit(PUSHED_PREFIXES + 1).collect()]
+    if not roots:
+        return table.limit(0).select(F.struct("*").alias("row"), F.lit(None).cast("string").alias("prefix"))
+    k = F.col(f"`{key}`")
+    if len(roots) <= PUSHED_PREFIXES:
+        table = table.where(reduce(or_, [k.startswith(F.lit(r)) for r in roots]))
+    sample = table.select(k.alias("k")).where("k IS NOT NULL").orderBy(F.xxhash64("k")).limit(KEY_RANGES * 16)
+    cuts = F.array(*[F.lit(r[0]) for r in sorted(sample.collect())[16::16]]).cast("array<string>")
+    first = lambda c: F.size(F.filter(cuts, lambda cut: cut <= c))
+    reached = F.size(F.filter(cuts, lambda cut: (cut > F.col("prefix")) & cut.startswith(F.col("prefix"))))
+    rows = table.where(k.isNotNull()).select(first(k).alias("range"), k.alias("at"), F.struct("*").alias("row"),
+                                             F.lit(None).cast("array<string>").alias("family"))
+    marks = families.select(F.explode(F.sequence(first(F.col("prefix")), first(F.col("prefix")) + reached)).alias("range"),
+                            F.col("prefix").alias("at"), F.lit(None).cast(rows.schema["row"].dataType).alias("row"), "family")
+    in_order = Window.partitionBy("range").orderBy("at", F.col("row").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    return (rows.union(marks).withColumn("family", F.last("family", ignorenulls=True).over(in_order)).where("row IS NOT NULL")
+            .select("row", F.explode(F.filter("family", lambda p: F.col("at").startswith(p))).alias("prefix")))
+
+
 def prefix_join(table: DataFrame, probes: DataFrame, prefix_col: str, value_col: str | None = None,
                 strict: bool = False, key: str = KEY) -> DataFrame:
     """For each probe prefix, every row whose key starts with it.
 
     With ``value_col``, the table column of that name must also equal the
     probe's value, or (unless ``strict``) be null. Repeated and overlapping
-    probes repeat rows. Only the table's columns are returned.
-
-    Plan: the distinct probe lengths are few. Each table row is paired with
-    every such length ``n`` that fits its key, and ``substring(key, 1, n)`` is
-    equi-joined to the probe. Cost is rows x lengths, never rows x probes, and
-    no cartesian product is planned.
+    probes repeat rows. Only the table's columns are returned. See
+    :func:`rows_under_prefixes` for the plan.
     """
-    cols = [F.col(f"`{prefix_col}`").alias("_prefix")]
+    cols = [F.col(f"`{prefix_col}`").alias("prefix")]
     if value_col is not None:
-        cols.append(F.col(f"`{value_col}`").alias("_pvalue"))
-    p = probes.select(*cols).where(F.col("_prefix").isNotNull())
-    lengths = sorted(r[0] for r in p.select(F.length("_prefix")).distinct().collect())
-    if not lengths:
-        return table.limit(0)
-    t = (table
-         .withColumn("_plen", F.explode(F.array(*[F.lit(n) for n in lengths])))
-         .where(F.col("_plen") <= F.length(F.col(key)))
-         .withColumn("_tprefix", F.col(key).substr(F.lit(1), F.col("_plen"))))
-    cond = t["_tprefix"] == p["_prefix"]
+        cols.append(F.col(f"`{value_col}`").alias("value"))
+    wanted = probes.select(*cols).where("prefix IS NOT NULL")
+    found = rows_under_prefixes(table, wanted.select("prefix").distinct(), key).join(wanted, "prefix")
     if value_col is not None:
-        match = t[value_col] == p["_pvalue"]
-        cond = cond & (match if strict else (match | t[value_col].isNull()))
-    return t.join(p, cond, "inner").select(*[t[c] for c in table.columns])
+        stored = F.col("row").getField(value_col)
+        match = stored == F.col("value")
+        found = found.where(match if strict else match | stored.isNull())
+    return found.select("row.*")
 
 
 # ---------------------------------------------------------------- mutations

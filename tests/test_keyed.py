@@ -1,5 +1,7 @@
 """Keyed-table reads, joins and mutations on a small hand-made table."""
 
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -165,6 +167,18 @@ def test_prefix_join_equals_brute_force(spark, prefixes):
     assert keys(keyed.prefix_join(table, probes, "p")) == expect
 
 
+@pytest.mark.parametrize("pushed", [0, 64])
+def test_prefixes_reach_over_key_ranges(spark, monkeypatch, pushed):
+    monkeypatch.setattr(keyed, "PUSHED_PREFIXES", pushed)
+    rng = random.Random(5)
+    stored = ["".join(rng.choices("ab€", k=rng.randint(0, 7))) for _ in range(3000)] + [None]
+    prefixes = ["", *["".join(rng.choices("ab€z", k=rng.randint(1, 6))) for _ in range(90)]]
+    table = spark.createDataFrame([(k, i) for i, k in enumerate(stored)], "rowkey string, n long").repartition(3)
+    for wanted in (prefixes, prefixes[1:], prefixes[-2:]):
+        got = keyed.prefix_join(table, spark.createDataFrame([(p,) for p in wanted], "p string"), "p")
+        assert sorted(r.n for r in got.collect()) == sorted(i for p in wanted for i, k in enumerate(stored) if k is not None and k.startswith(p))
+
+
 def test_split_log_summaries_merge_to_the_whole(spark):
     log = [("A1#1", "U", "held", None, 2, 5), ("A1#1", "D", None, None, 1, 4), ("A1#2", "D", None, None, 3, 6),
            ("A1#2", "U", None, 7, 4, 7), ("C3#1", "U", "open", 1, 1, 8)]
