@@ -331,3 +331,33 @@ def feed_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     fixed = split_fixed_width(_validated_body(spark, data_dir, ["POSN"], validation))
     cols = ["file_name", "line_no", "_good", "reason"]
     return quarantine_report(delimited.select(*cols).unionByName(fixed.select(*cols)))
+
+
+def missing_file_numbers(lines: DataFrame, controls: DataFrame) -> DataFrame:
+    """Runs of feed file numbers that must be sent again: series, first_no, last_no, n_missing, n_rejected.
+
+    A file's number is the last six characters of its header line, its series the first three
+    characters of its name's fourth part; other headers and names are left out. A number is held
+    if one of its files passed validation. All others between a series' lowest and highest
+    number are missing, and n_rejected counts the files received with such a number.
+    """
+    headers = lines.groupBy("file_name").agg(F.min_by(strip_one_cr("line"), "line_no").alias("header"))
+    numbered = headers.where(F.col("header").rlike(r"(?s)^HDR.*[0-9]{6}\z")).select(
+        "file_name", F.substring(name_part("file_name", 4), 1, 3).alias("series"), F.right("header", F.lit(6)).cast("long").alias("no")).where("series IS NOT NULL")
+    passed = validate_files(lines, controls).where(F.col("status") == OK).select("file_name", F.lit(True).alias("ok"))
+    numbers = numbered.join(passed, "file_name", "left").groupBy("series", "no").agg(
+        F.count("*").alias("n_files"), F.coalesce(F.max("ok"), F.lit(False)).alias("held"))
+    # Just outside a series, two numbers count as held, so every gap lies between two of them.
+    ends = numbers.groupBy("series").agg(F.min("no").alias("lo"), F.max("no").alias("hi")).select(
+        "series", F.explode(F.array(F.col("lo") - 1, F.col("hi") + 1)).alias("no"), F.lit(0).cast("long").alias("n_files"), F.lit(True).alias("held"))
+    earlier = Window.partitionBy("series").orderBy("no").rowsBetween(Window.unboundedPreceding, -1)
+    return (numbers.union(ends).withColumn("first_no", F.last(F.when(F.col("held"), F.col("no")), ignorenulls=True).over(earlier) + 1)
+            .groupBy("series", "first_no").agg((F.max(F.when(F.col("held"), F.col("no"))) - 1).alias("last_no"),
+                                               F.sum(F.when(F.col("held"), 0).otherwise(F.col("n_files"))).alias("n_rejected"))
+            .where("last_no >= first_no")
+            .select("series", "first_no", "last_no", (F.col("last_no") - F.col("first_no") + 1).alias("n_missing"), "n_rejected"))
+
+
+def feed_resend_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File numbers to be sent again, over all received feed files."""
+    return missing_file_numbers(read_table(spark, data_dir, "feed_lines"), read_table(spark, data_dir, "feed_controls"))

@@ -99,3 +99,18 @@ xr AS (SELECT file_name, CASE WHEN length(line) <> 51 THEN 'LENGTH'
 SELECT file_name, split_part(file_name, '_', 2) AS feed_code, reason, count(*) AS n_lines
 FROM (SELECT * FROM dr UNION ALL SELECT * FROM xr) WHERE reason IS NOT NULL GROUP BY 1, 2, 3
 """
+
+# Lists every number of a series and keeps those that no valid file holds.
+FEED_RESEND_REQUEST_SQL = """
+WITH val AS (""" + FEED_FILE_VALIDATION_SQL + """),
+h AS (SELECT file_name, regexp_replace(arg_min(line, line_no), '\\r\\z', '') AS header FROM feed_lines GROUP BY 1),
+f AS (SELECT h.file_name, left(split_part(h.file_name, '_', 4), 3) AS series, right(header, 6)::BIGINT AS no, status = 'OK' AS ok
+      FROM h JOIN val ON val.file_name = h.file_name
+      WHERE regexp_full_match(header, 'HDR.*[0-9]{6}', 's') AND len(string_split(h.file_name, '_')) >= 4),
+a AS (SELECT series, unnest(range(min(no), max(no) + 1)) AS no FROM f GROUP BY series),
+m AS (SELECT *, no - row_number() OVER (PARTITION BY series ORDER BY no) AS run FROM a
+      WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.series = a.series AND f.no = a.no AND ok))
+SELECT series, min(no) AS first_no, max(no) AS last_no, count(*) AS n_missing,
+       (SELECT count(*) FROM f WHERE f.series = m.series AND f.no BETWEEN min(m.no) AND max(m.no)) AS n_rejected
+FROM m GROUP BY series, run
+"""
