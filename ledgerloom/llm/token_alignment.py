@@ -4,8 +4,8 @@ A byte-level BPE (A) and a sentencepiece model (B) cut each text in two ways. An
 token are linked where their bytes overlap, and how often a pair of ids is linked in the
 whole corpus tells how well the two vocabularies match there.
 
-Token ids are written once, many documents to a row. The different pairs found in them get a
-minimal perfect hash, built in slices: levels of bits, where a pair takes the first level at
+Token ids are written once, many documents to a row, with the pairs linked there. The different
+pairs get a minimal perfect hash, built in slices: levels of bits, where a pair takes the first level at
 which no other pair of its slice falls on the same bit, and its number is the count of set
 bits before its own. Tasks add up dense vectors of counts under these numbers, which are
 summed as a tree. A second pass aligns the documents again and looks the counts up; the pair
@@ -33,16 +33,18 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.packing import packed, unpacked
 from ledgerloom.llm.texts import stored
 
+SPACE = "\u2581"
 VOCABULARIES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 #: How the byte-level tokenizer splits a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 4 << 20
+BLOCK_CHARS = 1 << 20
 SLICE_PAIRS = 1 << 16
 SLICES_AT_ONCE = 64  # what one broadcast holds: about 4 million pairs, 16 bytes each
 SUMMED_AT_ONCE = 64
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
-BLOCK = "block long, ids array<long>, n_a array<long>, n_b array<long>, a binary, b binary"
+TOKENS = "block long, ids array<long>, n_a array<long>, n_b array<long>, a binary, b binary"
+BLOCK = TOKENS + ", pairs binary, times binary"  # the different pairs of the block, and how often each is linked
 
 
 class Vocabularies:
@@ -61,18 +63,18 @@ class Vocabularies:
         for token, i in ranks.items():
             self.bytes_a[i] = token
         piece = lambda i: self.b.id_to_piece(i)
-        self.bytes_b = [bytes([int(piece(i)[3:-1], 16)]) if self.b.is_byte(i) else piece(i).replace("▁", " ").encode()
+        self.bytes_b = [bytes([int(piece(i)[3:-1], 16)]) if self.b.is_byte(i) else piece(i).replace(SPACE, " ").encode()
                         for i in range(self.b.get_piece_size())]
         self.size_a, self.size_b = (np.array([len(t) for t in x]) for x in (self.bytes_a, self.bytes_b))
 
-    def encode(self, texts: list[str]) -> list[tuple[list[int], list[int]]]:
-        """Both encodings of each text after a space; none where one of them does not give the text back."""
-        out = []
-        for text, b in zip(texts, self.b.encode(texts, num_threads=1)):
-            a, whole = self.a.encode_ordinary(" " + text), b" " + text.encode()
-            same = text and b"".join(map(self.bytes_a.__getitem__, a)) == whole == b"".join(map(self.bytes_b.__getitem__, b))
-            out.append((a, b) if same else ([], []))
-        return out
+
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Both encodings of a text after a space; none where one of them does not give the text back."""
+        whole = b" " + text.encode()
+        a, b = np.array(self.a.encode_ordinary(" " + text), np.uint32), self.b.encode(text)
+        # Byte-level tokens only differ from the text if it could not be written as bytes, and then in length.
+        same = text and self.size_a[a].sum() == len(whole) and b"".join(map(self.bytes_b.__getitem__, b)) == whole
+        return (a, np.array(b, np.uint32)) if same else (a[:0], a[:0])
 
 
 @lru_cache(maxsize=2)
@@ -81,23 +83,26 @@ def load_vocabularies(byte_level: str, pieces: str) -> Vocabularies:
 
 
 def encode_blocks(docs: DataFrame, paths: tuple[str, str]) -> DataFrame:
-    """The token ids of both tokenizers, a few megabytes of text to a row."""
+    """The token ids of both tokenizers, about a megabyte of text to a row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabularies, task, made = load_vocabularies(*paths), TaskContext.get().partitionId(), 0
         ids, texts, size = [], [], 0
 
         def block() -> pa.RecordBatch:
-            tokens = [vocabularies.encode([t])[0] for t in texts]
-            flat = [packed(np.array([x for t in tokens for x in t[k]], np.uint32)) for k in (0, 1)]
-            return pa.RecordBatch.from_pydict({"block": [task << 32 | made], "ids": [ids], "n_a": [[len(a) for a, _ in tokens]],
-                                               "n_b": [[len(b) for _, b in tokens]], "a": [flat[0]], "b": [flat[1]]})
+            tokens = [vocabularies.encode(t) for t in texts]
+            flat = [packed(np.concatenate(x)) for x in zip(*tokens)]
+            row = {"block": task << 32 | made, "ids": ids, "n_a": [len(a) for a, _ in tokens], "n_b": [len(b) for _, b in tokens],
+                   "a": flat[0], "b": flat[1]}
+            pairs, times = np.unique(Alignment(row, vocabularies).pairs, return_counts=True)
+            squeezed = zstandard.ZstdCompressor(level=1).compress
+            return pa.RecordBatch.from_pydict({k: [v] for k, v in (row | {"pairs": squeezed(pairs.tobytes()), "times": packed(times)}).items()})
 
         for batch in batches:
             for i, t in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids.append(i)
                 texts.append(t.as_py() or "")
                 size += len(texts[-1])
-                if size >= BLOCK_BYTES:
+                if size >= BLOCK_CHARS:
                     yield block()
                     made, ids, texts, size = made + 1, [], [], 0
         if ids:
@@ -111,13 +116,17 @@ class Alignment:
 
     def __init__(self, row: dict, vocabularies: Vocabularies):
         self.a, self.b = (unpacked(row[c]).astype(np.int64) for c in ("a", "b"))
-        self.end_a, self.end_b = np.cumsum(vocabularies.size_a[self.a]), np.cumsum(vocabularies.size_b[self.b])
-        self.cuts = np.union1d(self.end_a, self.end_b)
-        self.in_a, self.in_b = np.searchsorted(self.end_a, self.cuts), np.searchsorted(self.end_b, self.cuts)
-        self.pairs = self.b[self.in_b] * len(vocabularies.bytes_a) + self.a[self.in_a]
-        self.common = self.cuts[(self.end_a[self.in_a] == self.cuts) & (self.end_b[self.in_b] == self.cuts)]
+        end_a, end_b = np.cumsum(vocabularies.size_a[self.a]), np.cumsum(vocabularies.size_b[self.b])
+        ended = np.zeros(int(end_a[-1]) + 1 if len(end_a) else 0, np.int8)
+        ended[end_a] = 1
+        ended[end_b] += 2
+        self.cuts = np.flatnonzero(ended)
+        ended = ended[self.cuts]
+        self.ends_a, self.ends_b, self.both = (ended & 1).astype(bool), ended > 1, ended == 3
+        self.until_a, self.until_b = np.cumsum(self.ends_a), np.cumsum(self.ends_b)
+        self.pairs = self.b[self.until_b - self.ends_b] * len(vocabularies.bytes_a) + self.a[self.until_a - self.ends_a]
         self.n_a, self.n_b = np.array(row["n_a"], np.int64), np.array(row["n_b"], np.int64)
-        self.doc_end = np.concatenate([[0], self.end_a])[np.cumsum(self.n_a)]
+        self.doc_end = np.concatenate([[0], end_a])[np.cumsum(self.n_a)]
 
     def per_document(self, places: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
         """How many of the ascending places lie in each document, or the sum of the values there."""
@@ -126,10 +135,12 @@ class Alignment:
 
     def digests(self) -> list[str]:
         """SHA-256 of each document's groups, ``a1,a2|b1;a3|b2,b3``; empty for documents without tokens."""
-        group_a, group_b = np.searchsorted(self.common, self.end_a), np.searchsorted(self.common, self.end_b)
+        group = np.cumsum(self.both) - self.both
+        # Before an A token stand the B tokens of earlier groups, before a B token the A tokens up to its own group.
+        earlier_b, own_a = np.concatenate([[0], self.until_b[self.both]])[group[self.ends_a]], self.until_a[self.both][group[self.ends_b]]
         tokens = np.empty(len(self.a) + len(self.b), np.int64)
-        tokens[np.arange(len(self.a)) + np.searchsorted(group_b, group_a)] = 3 * self.a + (self.common[group_a] == self.end_a)
-        tokens[np.arange(len(self.b)) + np.searchsorted(group_a, group_b, side="right")] = 3 * self.b + 2 * (self.common[group_b] == self.end_b)
+        tokens[np.arange(len(self.a)) + earlier_b] = 3 * self.a + self.both[self.ends_a]
+        tokens[np.arange(len(self.b)) + own_a] = 3 * self.b + 2 * self.both[self.ends_b]
         written, out, ends = _written(max(int(self.a.max(initial=0)), int(self.b.max(initial=0)))), [], np.cumsum(self.n_a + self.n_b).tolist()
         for lo, hi in zip([0, *ends], ends):
             text = "".join(map(written.__getitem__, tokens[lo:hi].tolist()))[:-1]
@@ -208,19 +219,23 @@ def slice_of(pairs: np.ndarray, tokens_a: int, slices: int) -> np.ndarray:
     return (_hashed(pairs // tokens_a, 0) % np.uint64(slices)).astype(np.int64)
 
 
-def distinct_pairs(blocks: DataFrame, paths: tuple[str, str]) -> DataFrame:
+def _pairs(x: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(x), np.int64)
+
+
+def distinct_pairs(blocks: DataFrame) -> DataFrame:
     """Every pair of linked ids once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = np.empty(0, np.int64)
         for b in batches:
-            for row in b.to_pylist():
-                pairs = np.union1d(pairs, Alignment(row, load_vocabularies(*paths)).pairs)
+            for own in b.column(0):
+                pairs = np.union1d(pairs, _pairs(own.as_py()))
                 if len(pairs) >= SLICES_AT_ONCE * SLICE_PAIRS:
                     yield pa.RecordBatch.from_arrays([pa.array(pairs)], ["pair"])
                     pairs = pairs[:0]
         yield pa.RecordBatch.from_arrays([pa.array(pairs)], ["pair"])
 
-    return blocks.mapInArrow(run, "pair long").distinct()
+    return blocks.select("pairs").mapInArrow(run, "pair long").distinct()
 
 
 def number_pairs(pairs: DataFrame, slices: int, tokens_a: int) -> DataFrame:
@@ -238,17 +253,16 @@ def number_pairs(pairs: DataFrame, slices: int, tokens_a: int) -> DataFrame:
         build, "slice long, sizes array<long>, bits binary, pairs binary")
 
 
-def count_pairs(blocks: DataFrame, paths: tuple[str, str], numbers) -> np.ndarray:
+def count_pairs(blocks: DataFrame, numbers) -> np.ndarray:
     """How many links hold each numbered pair; ``numbers`` is a broadcast PairNumbers."""
     squeezed = lambda x: zstandard.ZstdCompressor(level=1).compress(x.tobytes())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(numbers.value.pairs), np.int64)
         for b in batches:
-            for row in b.to_pylist():
-                pairs, times = np.unique(Alignment(row, load_vocabularies(*paths)).pairs, return_counts=True)
-                number = numbers.value.of(pairs)
-                total[number[number >= 0]] += times[number >= 0]
+            for pairs, times in zip(*(c.to_pylist() for c in b.columns)):
+                number = numbers.value.of(_pairs(pairs))
+                total[number[number >= 0]] += unpacked(times)[number >= 0]
         for lo in range(0, len(total) if total.any() else 0, SLICE_PAIRS):
             yield pa.RecordBatch.from_pydict({"first": [lo], "part": [TaskContext.get().partitionId()], "counts": [squeezed(total[lo:lo + SLICE_PAIRS])]})
 
@@ -257,7 +271,7 @@ def count_pairs(blocks: DataFrame, paths: tuple[str, str], numbers) -> np.ndarra
         return pa.table({"first": table["first"][:1], "part": table["part"][:1], "counts": pa.array([squeezed(total)], pa.binary())})
 
     kind = "first long, part long, counts binary"
-    vectors = blocks.mapInArrow(run, kind).groupBy("first", F.expr(f"part div {SUMMED_AT_ONCE}")).applyInArrow(lambda _, t: add(t), kind)
+    vectors = blocks.select("pairs", "times").mapInArrow(run, kind).groupBy("first", F.expr(f"part div {SUMMED_AT_ONCE}")).applyInArrow(lambda _, t: add(t), kind)
     out = np.zeros(len(numbers.value.pairs), np.int64)
     for r in vectors.groupBy("first").applyInArrow(add, kind).toLocalIterator():
         part = np.frombuffer(zstandard.ZstdDecompressor().decompress(bytes(r["counts"])), np.int64)
@@ -280,14 +294,14 @@ def look_up(blocks: DataFrame, paths: tuple[str, str], numbers, counts, describe
                 number = numbers.value.of(pairs)
                 known = number >= 0
                 own = [x.per_document(x.cuts, np.where(known, v[number], 0)[link]) if len(pairs) else np.zeros(len(row["ids"]), int) for v in (best, times)]
-                whole = [x.n_a, x.n_b, x.per_document(x.common), x.per_document(x.cuts)] if describe else [0 * x.n_a] * 4
+                whole = [x.n_a, x.n_b, x.per_document(x.cuts[x.both]), x.per_document(x.cuts)] if describe else [0 * x.n_a] * 4
                 digests = x.digests() if describe else [None] * len(row["ids"])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([row["block"]] * len(digests), pa.int64()), pa.array(range(len(digests)), pa.int32()), pa.array(row["ids"], pa.int64()),
                      *(pa.array(v.astype(np.int64)) for v in whole + own), pa.array(digests, pa.string())],
                     [c.split()[0] for c in ALIGNED.split(", ")])
 
-    return blocks.mapInArrow(run, ALIGNED)
+    return blocks.drop("pairs", "times").mapInArrow(run, ALIGNED)
 
 
 def align_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -304,7 +318,7 @@ def align_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     paths = tuple(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], v) for v in VOCABULARIES)
     tokens_a, context = len(load_vocabularies(*paths).bytes_a), docs.sparkSession.sparkContext
     blocks = stored(encode_blocks(docs, paths), "token-blocks")
-    pairs = stored(distinct_pairs(blocks, paths), "token-pairs")
+    pairs = stored(distinct_pairs(blocks), "token-pairs")
     slices = 1 + pairs.count() // SLICE_PAIRS
     hashes = stored(number_pairs(pairs, slices, tokens_a), "pair-numbers")
     parts = []
@@ -314,7 +328,7 @@ def align_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
             continue
         index = PairNumbers(rows, slices, tokens_a)
         numbers = context.broadcast(index)
-        times = count_pairs(blocks, paths, numbers)
+        times = count_pairs(blocks, numbers)
         best = np.zeros(int(index.pairs.max()) // tokens_a + 1, np.int64)
         np.maximum.at(best, index.pairs // tokens_a, times)
         parts.append(look_up(blocks, paths, numbers, context.broadcast((times, times == best[index.pairs // tokens_a])), describe=not parts))
