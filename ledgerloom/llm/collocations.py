@@ -1,15 +1,16 @@
 """Collocations of two to four words, found by partitioned (SON) phrase mining.
 
-Documents are packed into shards of one language each. Every shard is mined completely at
-the local support that its share of the language's words leaves of the global one, and
-reports its frequent phrases as hashes. Buckets of hashes unite the reports: a phrase can
+Documents are packed into shards of one language each. Every shard is mined completely at a
+local support in proportion to its share of the language's words, and reports its frequent
+phrases as hashes. Buckets of hashes unite the reports: a phrase can
 only be frequent if what was reported, plus what the other shards may have held back,
 reaches the support. Each shard is told which of its phrases are left and counts them word
 by word, and the sum of these counts is exact.
 
-A shard's share falls as the corpus grows; once it is below one in ``min_count``, the local
-support is 1 and the reports alone decide. They are sorted 32-bit offsets inside a bucket,
-about two bytes for each different phrase of a shard.
+All shards of a language together hold back at most a quarter of the support, which keeps the
+union close to the truth. A shard's share falls as the corpus grows, and soon its local support
+is 1 and the reports alone decide. They are sorted 32-bit offsets inside a bucket, about two
+bytes for each different phrase of a shard.
 """
 
 from __future__ import annotations
@@ -26,12 +27,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.packing import packed, sorted_packed, sorted_unpacked, unpacked
 from ledgerloom.llm.texts import stored
 
 LONGEST = 4
 SHARD_BYTES = 16 << 20
 BUCKET_WORDS = 2 << 20  # words of a language per bucket of phrase hashes
 NO_LANGUAGE = "und"
+HELD_BACK = 0.25  # of the support, by all shards of a language together
 #: A-Z to lower case, tabs to spaces, and every character that ends a piece to a line feed.
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + b"\n" * 9)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -101,23 +104,6 @@ def pack(docs: DataFrame) -> DataFrame:
     return docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text").mapInArrow(run, SHARD)
 
 
-def _packed(x: np.ndarray) -> bytes:
-    """Unsigned 32-bit numbers, compressed byte by byte of equal weight."""
-    return zstandard.ZstdCompressor(level=1).compress(x.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
-
-
-def _unpacked(x: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(zstandard.ZstdDecompressor().decompress(x), np.uint8).reshape(4, -1).T).view("<u4").ravel()
-
-
-def _sorted_packed(x: np.ndarray) -> bytes:
-    return _packed(np.diff(x, prepend=0))
-
-
-def _sorted_unpacked(x: bytes) -> np.ndarray:
-    return np.cumsum(_unpacked(x), dtype=np.uint64)
-
-
 def _words(text: bytes) -> Words:
     return Words(zstandard.ZstdDecompressor().decompress(text))
 
@@ -142,8 +128,8 @@ def mine(shards: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([row["lang"]] * n, pa.string()), pa.array(named),
                      *(pa.array([row[c]] * n, pa.int64()) for c in ("missing", "shard", "support")),
-                     pa.array([_sorted_packed(x & _LOW) for x in np.split(key, cuts[1:])][:n], pa.binary()),
-                     pa.array([_packed(x) for x in np.split(times, cuts[1:])][:n], pa.binary())],
+                     pa.array([sorted_packed(x & _LOW) for x in np.split(key, cuts[1:])][:n], pa.binary()),
+                     pa.array([packed(x) for x in np.split(times, cuts[1:])][:n], pa.binary())],
                     ["lang", "bucket", "missing", "shard", "support", "hashes", "times"])
 
     return shards.select("shard", "lang", "text", "buckets", "support", "missing").mapInArrow(run, REPORTS)
@@ -151,13 +137,13 @@ def mine(shards: DataFrame) -> DataFrame:
 
 def unite(reports: pa.Table) -> pa.Table:
     """For one bucket: the phrases that may reach the global support, for each shard that reported them or may have held them back."""
-    hashes = [_sorted_unpacked(x) for x in reports["hashes"].to_pylist()]
-    times = np.concatenate([_unpacked(x) for x in reports["times"].to_pylist()])
+    hashes = [sorted_unpacked(x) for x in reports["hashes"].to_pylist()]
+    times = np.concatenate([unpacked(x) for x in reports["times"].to_pylist()])
     phrases, phrase = np.unique(np.concatenate(hashes), return_inverse=True)
     left = np.bincount(phrase, weights=times, minlength=len(phrases)) >= reports["missing"][0].as_py()
     own = np.split(left[phrase], np.cumsum([len(h) for h in hashes])[:-1])
     kept = [phrases[left] if support > 1 else h[k] for h, k, support in zip(hashes, own, reports["support"].to_pylist())]
-    out = pa.table({"shard": reports["shard"], "bucket": reports["bucket"], "hashes": pa.array([_sorted_packed(k) for k in kept], pa.binary())})
+    out = pa.table({"shard": reports["shard"], "bucket": reports["bucket"], "hashes": pa.array([sorted_packed(k) for k in kept], pa.binary())})
     return out.filter(pa.array([len(k) > 0 for k in kept]))
 
 
@@ -165,7 +151,7 @@ def count_candidates(shard: pa.Table, candidates: pa.Table) -> pa.Table:
     """How often each phrase that may be frequent occurs in a shard."""
     phrases, times = [pa.array([], pa.string())], [np.empty(0, np.int64)]
     if len(candidates) and len(shard):
-        wanted = np.sort(np.concatenate([np.uint64(b) << _HALF | _sorted_unpacked(h) for b, h in
+        wanted = np.sort(np.concatenate([np.uint64(b) << _HALF | sorted_unpacked(h) for b, h in
                                          zip(candidates["bucket"].to_pylist(), candidates["hashes"].to_pylist())]))
         words = _words(shard["text"][0].as_py())
         for n, (at, key) in enumerate(words.keys(shard["buckets"][0].as_py()), 1):
@@ -182,7 +168,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = 30) -> tuple[DataFrame, D
     """(lang, phrase, times) of all phrases of one to four words that occur ``min_count`` times, and (lang, n) of all words."""
     shards = stored(pack(docs), "phrase-shards")
     words = stored(shards.groupBy("lang").agg(F.sum("n_words").alias("n")), "words-per-language")
-    support = F.greatest(F.lit(1), F.ceil(F.lit(min_count) * F.col("n_words") / F.col("n"))).cast("long")
+    support = (1 + F.coalesce(F.floor(F.lit(HELD_BACK * min_count) * F.try_divide("n_words", "n")), F.lit(0))).cast("long")
     known = shards.join(words, "lang").withColumns({"support": support, "buckets": F.expr(f"1 + n div {BUCKET_WORDS}")})
     # What the shards of a language may keep back in all lowers the sum that reports must reach.
     missing = stored(known.groupBy("lang").agg((min_count - F.sum(F.col("support") - 1)).alias("missing")), "missing-support")
