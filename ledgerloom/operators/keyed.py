@@ -138,7 +138,7 @@ def lookup_keys(table: DataFrame, keys: DataFrame, key_col: str, keep_misses: bo
     return joined.select(*[F.col(f"`{c}`") for c in table.columns])
 
 
-# Key ranges of a prefix join, and the most prefixes that are pushed down to the table's scan.
+# The fewest key ranges of a prefix join, and the most prefixes that are pushed down to the table's scan.
 KEY_RANGES, PUSHED_PREFIXES = 64, 64
 
 
@@ -150,6 +150,16 @@ def _prefix_families(prefixes: DataFrame) -> DataFrame:
     return starts.join(prefixes.withColumnRenamed("prefix", "start"), "start").groupBy("prefix").agg(F.collect_list("start").alias("family"))
 
 
+def _range_of(key: Column, cuts: list[str]) -> Column:
+    """How many of the ascending ``cuts`` are at or below a key, found through every n-th cut."""
+    if not cuts:
+        return F.lit(0)
+    step = int(len(cuts) ** 0.5) or 1
+    at_or_below = lambda some: F.size(F.filter(some, lambda cut: cut <= key))
+    start = F.greatest(at_or_below(F.array(*map(F.lit, cuts[::step]))) - 1, F.lit(0)) * step
+    return start + at_or_below(F.slice(F.array(*map(F.lit, cuts)), start + 1, F.lit(step)))
+
+
 def rows_under_prefixes(table: DataFrame, prefixes: DataFrame, key: str = KEY) -> DataFrame:
     """(row, prefix) for every row of ``table`` and each of the different ``prefixes(prefix)`` that its key starts with.
 
@@ -166,10 +176,12 @@ def rows_under_prefixes(table: DataFrame, prefixes: DataFrame, key: str = KEY) -
     k = F.col(f"`{key}`")
     if len(roots) <= PUSHED_PREFIXES:
         table = table.where(reduce(or_, [k.startswith(F.lit(r)) for r in roots]))
-    sample = table.select(k.alias("k")).where("k IS NOT NULL").orderBy(F.xxhash64("k")).limit(KEY_RANGES * 16)
-    cuts = F.array(*[F.lit(r[0]) for r in sorted(sample.collect())[16::16]]).cast("array<string>")
-    first = lambda c: F.size(F.filter(cuts, lambda cut: cut <= c))
-    reached = F.size(F.filter(cuts, lambda cut: (cut > F.col("prefix")) & cut.startswith(F.col("prefix"))))
+    ranges = max(KEY_RANGES, int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    sample = table.select(k.alias("k")).where("k IS NOT NULL").orderBy(F.xxhash64("k")).limit(ranges * 16)
+    cuts = [r[0] for r in sorted(sample.collect())[16::16]]
+    first = lambda c: _range_of(c, cuts)
+    reached = F.size(F.filter(F.array(*map(F.lit, cuts)).cast("array<string>"),
+                              lambda cut: (cut > F.col("prefix")) & cut.startswith(F.col("prefix"))))
     rows = table.where(k.isNotNull()).select(first(k).alias("range"), k.alias("at"), F.struct("*").alias("row"),
                                              F.lit(None).cast("array<string>").alias("family"))
     marks = families.select(F.explode(F.sequence(first(F.col("prefix")), first(F.col("prefix")) + reached)).alias("range"),
