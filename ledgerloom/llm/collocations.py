@@ -68,14 +68,14 @@ class Words:
             at = np.flatnonzero(self.piece[n - 1:] == self.piece[:len(h)])
             yield at, ((h[at] >> _HALF) % np.uint64(buckets)) << _HALF | h[at] & _LOW
 
-    def count(self, at: np.ndarray, n: int) -> tuple[pa.Array, np.ndarray]:
-        """The different phrases of ``n`` words that start at the given places, and how often each does."""
+    def count(self, at: np.ndarray, n: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The different phrases of ``n`` words that start at the given places, how often each does, and which place was its first."""
         kind = self.word[at]
         for k in range(1, n):
             _, kind = np.unique(kind * len(self.vocabulary) + self.word[at + k], return_inverse=True)
         _, one, times = np.unique(kind, return_index=True, return_counts=True)
         parts = [self.vocabulary.take(pa.array(self.word[at[one] + k])) for k in range(n)]
-        return (pc.binary_join_element_wise(*parts, b" ") if n > 1 else parts[0]).cast(pa.string()), times
+        return (pc.binary_join_element_wise(*parts, b" ") if n > 1 else parts[0]).cast(pa.string()), times, one
 
 
 def pack(docs: DataFrame) -> DataFrame:
@@ -147,21 +147,39 @@ def unite(reports: pa.Table) -> pa.Table:
     return out.filter(pa.array([len(k) > 0 for k in kept]))
 
 
+COUNTS = "lang string, bucket long, phrases string, times binary"
+
+
 def count_candidates(shard: pa.Table, candidates: pa.Table) -> pa.Table:
-    """How often each phrase that may be frequent occurs in a shard."""
-    phrases, times = [pa.array([], pa.string())], [np.empty(0, np.int64)]
+    """How often each phrase that may be frequent occurs in a shard: by bucket, the phrases on a line each, and their counts."""
+    phrases, times, buckets = [pa.array([], pa.string())], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     if len(candidates) and len(shard):
         wanted = np.sort(np.concatenate([np.uint64(b) << _HALF | sorted_unpacked(h) for b, h in
                                          zip(candidates["bucket"].to_pylist(), candidates["hashes"].to_pylist())]))
         words = _words(shard["text"][0].as_py())
         for n, (at, key) in enumerate(words.keys(shard["buckets"][0].as_py()), 1):
             hit = wanted[np.minimum(np.searchsorted(wanted, key), len(wanted) - 1)] == key
-            phrase, count = words.count(at[hit], n)
+            phrase, count, first = words.count(at[hit], n)
             phrases.append(phrase)
             times.append(count)
-    n = sum(len(t) for t in times)
-    return pa.table({"lang": pa.array([shard["lang"][0].as_py()] * n if n else [], pa.string()), "phrase": pa.chunked_array(phrases),
-                     "times": np.concatenate(times)})
+            buckets.append((key[hit][first] >> _HALF).astype(np.int64))
+    bucket = np.concatenate(buckets)
+    order = np.argsort(bucket, kind="stable")
+    named, starts = np.unique(bucket[order], return_index=True)
+    lists = pa.ListArray.from_arrays(np.append(starts, len(bucket)).astype(np.int32), pa.concat_arrays(phrases).take(pa.array(order)))
+    return pa.table({"lang": pa.array([shard["lang"][0].as_py()] * len(named) if len(named) else [], pa.string()), "bucket": named,
+                     "phrases": pc.binary_join(lists, "\n"),
+                     "times": pa.array([packed(x) for x in np.split(np.concatenate(times)[order], starts[1:])][:len(named)], pa.binary())})
+
+
+def add_counts(counts: pa.Table, min_count: int) -> pa.Table:
+    """For one bucket: the phrases that occur ``min_count`` times in all shards together."""
+    phrases = pc.split_pattern(counts["phrases"].combine_chunks(), "\n").flatten().dictionary_encode()
+    total = np.zeros(len(phrases.dictionary), np.int64)
+    np.add.at(total, phrases.indices.to_numpy(), np.concatenate([unpacked(x) for x in counts["times"].to_pylist()]).astype(np.int64))
+    kept = np.flatnonzero(total >= min_count)
+    return pa.table({"lang": pa.array([counts["lang"][0].as_py()] * len(kept), pa.string()),
+                     "phrase": phrases.dictionary.take(pa.array(kept)), "times": total[kept]})
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = 30) -> tuple[DataFrame, DataFrame]:
@@ -174,8 +192,8 @@ def frequent_phrases(docs: DataFrame, min_count: int = 30) -> tuple[DataFrame, D
     missing = stored(known.groupBy("lang").agg((min_count - F.sum(F.col("support") - 1)).alias("missing")), "missing-support")
     candidates = mine(known.join(missing, "lang")).groupBy("lang", "bucket").applyInArrow(unite, "shard long, bucket long, hashes binary")
     counted = known.select("shard", "lang", "text", "buckets").groupBy("shard").cogroup(candidates.groupBy("shard")).applyInArrow(
-        count_candidates, "lang string, phrase string, times long")
-    frequent = counted.groupBy("lang", "phrase").agg(F.sum("times").alias("times")).where(F.col("times") >= min_count)
+        count_candidates, COUNTS)
+    frequent = counted.groupBy("lang", "bucket").applyInArrow(lambda t: add_counts(t, min_count), "lang string, phrase string, times long")
     return stored(frequent, "frequent-phrases"), words
 
 
