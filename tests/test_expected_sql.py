@@ -62,6 +62,7 @@ JOBS = [
     (feeds.fixed_width_feed_landing, feeds_sql.FIXED_WIDTH_FEED_LANDING_SQL),
     (feeds.feed_control_reconciliation, feeds_sql.FEED_CONTROL_RECONCILIATION_SQL),
     (feeds.feed_quarantine_report, feeds_sql.FEED_QUARANTINE_REPORT_SQL),
+    (feeds.feed_resend_request, feeds_sql.FEED_RESEND_REQUEST_SQL),
     (mainframe.mainframe_position_decode, mainframe_sql.MAINFRAME_POSITION_DECODE_SQL),
     (mainframe.mainframe_txn_array_decode, mainframe_sql.MAINFRAME_TXN_ARRAY_DECODE_SQL),
     (mainframe.position_domain_routing, mainframe_sql.POSITION_DOMAIN_ROUTING_SQL),
