@@ -31,7 +31,7 @@ from ledgerloom.llm.packing import packed, sorted_packed, sorted_unpacked, unpac
 from ledgerloom.llm.texts import stored
 
 LONGEST = 4
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 BUCKET_WORDS = 2 << 20  # words of a language per bucket of phrase hashes
 NO_LANGUAGE = "und"
 HELD_BACK = 0.25  # of the support, by all shards of a language together
