@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,8 +59,38 @@ def read_validated_xml(spark: SparkSession, path: str, row_tag: str, xsd_path: s
     return explode_child(df, explode_col) if explode_col else df
 
 
-# Shape of a statement document: accounts with an id and their txn texts.
-STATEMENT_DOC = "acct array<struct<_id: string, txn: array<string>>>, _unread string"
+# Shape of one account of a statement document.
+ACCOUNT = "_id string, txn array<string>, _unread string"
+
+_QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
+_TAG_REST = rf"""(?:[^>"']++|{_QUOTED})*+"""
+_PIECE = rf"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>|<{_TAG_REST}>|[^<]++"
+_NAME = r"""[^\s=:"'<>/]+"""
+_ATTRIBUTE = rf"\s+xmlns(?::{_NAME})?\s*=\s*{_QUOTED}|(\s+)(?:{_NAME}:)?({_NAME}\s*=\s*{_QUOTED})"
+
+
+def plain_xml(xml: Column) -> Column:
+    """The same document without comments, instructions, namespace declarations and prefixes.
+
+    Character data sections become escaped text, so every ``<`` left starts a tag.
+    """
+    def piece(p: Column) -> Column:
+        text = p.substr(F.lit(10), F.length(p) - 12)
+        for char, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
+            text = F.replace(text, F.lit(char), F.lit(entity))
+        tag = F.regexp_replace(F.regexp_replace(p, rf"^(</?){_NAME}:", "$1"), _ATTRIBUTE, "$1$2")
+        return (F.when(~p.startswith("<"), p).when(p.startswith("<![CDATA["), text)
+                .when(p.startswith("<!") | p.startswith("<?"), "").otherwise(tag))
+
+    return F.array_join(F.transform(F.regexp_extract_all(xml, F.lit(_PIECE), F.lit(0)), piece), "")
+
+
+def elements(xml: Column, tag: str) -> Column:
+    """Every ``tag`` element of a document from ``plain_xml``, at any depth, as an array of texts.
+
+    An element inside another one of the same tag leaves a text that is not well-formed.
+    """
+    return F.regexp_extract_all(xml, F.lit(rf"(?s)<{tag}(?=[\s/>]){_TAG_REST}(?:(?<=/)>|>.*?</{tag}\s*>)"), F.lit(0))
 
 
 def write_statement_xsd(spark: SparkSession, folder: str) -> str:
@@ -75,21 +105,21 @@ def write_statement_xsd(spark: SparkSession, folder: str) -> str:
 
 def parse_statement_docs(docs: DataFrame, xsd_path: str, xml_col: str = "xml", file_col: str = "file_name",
                          keep: tuple[str, ...] = ()) -> DataFrame:
-    """Parse each statement document (one file per row) and check it against the XSD.
+    """Parse each statement document (one file per row) and check its accounts against the XSD.
 
-    Returns the ``keep`` columns, file_name, ``status`` and ``accts``, texts as written.
-    Status is MALFORMED for text that is not well-formed XML (or null), INVALID if an
-    acct element breaks the schema, else VALID. Namespace prefixes are ignored.
+    An account is an acct element at any depth, whatever the root. Returns the ``keep``
+    columns, file_name, ``status`` and ``accts``, texts as written. Status is MALFORMED for
+    text that is not well-formed XML (or null), INVALID if an acct element breaks the
+    schema, else VALID. Namespaces and comments are ignored.
     """
-    options = {"ignoreNamespace": "true", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_unread",
-               "ignoreSurroundingSpaces": "false"}
-    no_prefixes = F.regexp_replace(xml_col, r"(</?)[\w.-]+:", "$1")
-    checked = F.from_xml(no_prefixes, STATEMENT_DOC, options | {"rowValidationXSDPath": xsd_path})
-    parsed = docs.select(*keep, F.col(file_col).alias("file_name"), F.col(xml_col).isNull().alias("_missing"),
-                         F.from_xml(xml_col, STATEMENT_DOC, options).alias("_doc"), checked["_unread"].alias("_breaks"))
-    status = (F.when(F.col("_missing") | F.col("_doc._unread").isNotNull(), "MALFORMED")
-              .when(F.col("_breaks").isNotNull(), "INVALID").otherwise("VALID"))
-    return parsed.select(*keep, "file_name", status.alias("status"), F.col("_doc.acct").alias("accts"))
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_unread", "ignoreSurroundingSpaces": "false"}
+    account = lambda a: F.from_xml(a, ACCOUNT, options | {"rowValidationXSDPath": xsd_path})
+    parsed = docs.select(*keep, F.col(file_col).alias("file_name"),
+                         (F.col(xml_col).isNull() | F.from_xml(xml_col, "_unread string", options)["_unread"].isNotNull()).alias("_malformed"),
+                         F.transform(elements(plain_xml(F.col(xml_col)), "acct"), account).alias("accts"))
+    status = (F.when(F.col("_malformed"), "MALFORMED")
+              .when(F.exists("accts", lambda a: a["_unread"].isNotNull()), "INVALID").otherwise("VALID"))
+    return parsed.select(*keep, "file_name", status.alias("status"), "accts")
 
 
 def statement_rows(parsed: DataFrame) -> DataFrame:

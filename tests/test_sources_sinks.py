@@ -173,3 +173,20 @@ def test_statements_are_checked_against_their_schema(spark, scratch):
     assert {f for f, s in status.items() if s == "MALFORMED"} == {"cut", "text", "empty", "none"}
     assert sorted(tuple(r) for r in statement_rows(parsed).collect()) == [
         ("good", "1", " 5 "), ("good", "1", "-6"), ("prefix", "2", "5")]
+
+
+@pytest.mark.parametrize("xml, status, expected", [
+    ("<a><b><acct id='1'><txn>5</txn></acct></b><acct id='2'><txn>6</txn></acct></a>", "VALID", [("1", "5"), ("2", "6")]),
+    ("<acct id='3'><txn>7</txn></acct>", "VALID", [("3", "7")]),
+    ("<statements xmlns=\"urn:x\"><acct id='1'><txn>5</txn></acct></statements>", "VALID", [("1", "5")]),
+    ("<s:st xmlns:s='u'><s:acct xmlns:q='v' s:id='2'><q:txn>5</q:txn></s:acct></s:st>", "VALID", [("2", "5")]),
+    ("<r><t><![CDATA[<acct><txn>z</txn></acct>]]></t><!-- <acct x='1'/> --><acct id='a>b'><txn><![CDATA[12]]></txn></acct></r>",
+     "VALID", [("a>b", "12")]),
+    ("<r><accts><txn>q</txn></accts></r>", "VALID", []),
+    ("<r><acct id='1'><acct id='2'/></acct></r>", "INVALID", []),
+    ("<r><b><acct id='1' note='2'/></b></r>", "INVALID", []),
+    ("<r><acct id='1'>" + "<txn>1</txn>" * 20000 + "</acct></r>", "VALID", [("1", "1")] * 20000)])
+def test_accounts_are_found_wherever_they_stand(spark, scratch, xml, status, expected):
+    parsed = parse_statement_docs(spark.createDataFrame([("f", xml)], "file_name string, xml string"), write_statement_xsd(spark, scratch))
+    assert [r.status for r in parsed.collect()] == [status]
+    assert [(r._id, r.txn) for r in statement_rows(parsed).collect()] == expected
