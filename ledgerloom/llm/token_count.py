@@ -1,8 +1,7 @@
 """Counting the tokens of a unigram tokenizer without producing them.
 
-Text is cut into words at spaces, as the tokenizer does. An Aho-Corasick automaton lists
-every vocabulary piece that ends at each position of a word, longest first, and dynamic
-programming carries only the best score and its number of pieces. A later piece wins only
+Text is cut where a space follows another character, so a run of spaces stays whole, unless
+the vocabulary has pieces that reach across such places. An Aho-Corasick automaton lists vocabulary piece that ends at each position of a word, longest first, and dynamic programming carries only the best score and its number of pieces. A later piece wins only
 with a strictly better score, which is the tokenizer's own rule for ties. Characters
 without a piece cost the unknown score; each counts as its UTF-8 bytes where the
 vocabulary has byte pieces, else a run of them counts as one token.
@@ -11,6 +10,7 @@ vocabulary has byte pieces, else a run of them counts as one token.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,7 +23,7 @@ SPACE = "\u2581"
 VOCABULARY = "piece_bpe_32k.model"
 #: How much worse than the worst piece an unknown character scores.
 UNKNOWN_PENALTY = 10.0
-CACHED_WORDS = 1 << 20
+CACHED_WORDS, CACHED_LENGTH = 1 << 20, 64
 
 
 class PieceCounter:
@@ -36,6 +36,9 @@ class PieceCounter:
             self.pieces.add_word(piece, (len(piece), score))
         self.pieces.make_automaton()
         self.known: dict[str, int] = {}
+        across = any(SPACE in piece.lstrip(SPACE) for piece in scores)
+        cuts = not across and (SPACE in scores or byte_pieces)  # else a run of unknown characters may reach across
+        self.words = re.compile(f"{SPACE}+[^{SPACE}]*" if cuts else "(?s).+").findall
 
     def word(self, word: str) -> int:
         """Tokens of one word, which starts with the space mark."""
@@ -58,17 +61,18 @@ class PieceCounter:
         return int(count[n])
 
     def count(self, text: str | None) -> int:
-        """Tokens of a text; a null or empty text has none."""
+        """Tokens of a text with a space put before it; a null or empty text has none."""
         if not text:
             return 0
         total, known = 0, self.known
-        words = text.replace(SPACE, " ").split(" ")
-        for w in words if words[0] else words[1:]:  # a leading space is the first word's mark
+        for w in self.words(SPACE + text.replace(" ", SPACE)):
             n = known.get(w)
             if n is None:
                 if len(known) >= CACHED_WORDS:
                     known.clear()
-                n = known[w] = self.word(SPACE + w)
+                n = self.word(w)
+                if len(w) <= CACHED_LENGTH:
+                    known[w] = n
             total += n
         return total
 

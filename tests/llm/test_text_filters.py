@@ -1,6 +1,7 @@
 """Line dedup, quality rules, SimHash, decontamination and token counts against plain Python."""
 
 import hashlib
+import os
 import random
 import re
 from collections import Counter, defaultdict
@@ -162,17 +163,26 @@ def test_benchmark_items_are_found_despite_edits(spark):
 
 
 def test_token_counts_equal_a_unigram_tokenizer():
-    from tokenizers import Tokenizer, models, pre_tokenizers
+    from tokenizers import Tokenizer, models, normalizers
     rng = random.Random(4)
-    for trial in range(20):  # whole-number scores make ties common
+    for trial in range(30):  # whole-number scores make ties common
         pieces = {"".join(rng.choices("▁abc", k=rng.randint(1, 4))): float(-rng.randint(1, 4)) for _ in range(25)}
+        if trial % 3:  # spaces only at the start of pieces, as in real vocabularies
+            pieces = {p: s for p, s in pieces.items() if "▁" not in p.lstrip("▁")} | ({"▁": -3.0} if trial % 3 == 1 else {})
         tokenizer = Tokenizer(models.Unigram([("<unk>", 0.0), *pieces.items()], unk_id=0, byte_fallback=False))
-        tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(prepend_scheme="always")
+        tokenizer.normalizer = normalizers.Sequence([normalizers.Prepend("▁"), normalizers.Replace(" ", "▁")])
         counter = token_count.PieceCounter({"<unk>": 0.0, **pieces}, byte_pieces=False)
         for text in ["", " ", "  a b", *("".join(rng.choices("abc d", k=rng.randint(1, 40))) for _ in range(50))]:
             assert counter.count(text) == len(tokenizer.encode(text).ids), (pieces, text)
 
 
+def test_indented_code_counts_as_one_uncut_text():
+    counter = token_count.load_counter(os.path.join(os.environ["TOKENIZER_DIR"], token_count.VOCABULARY))
+    for text in ["def f(x):\n        return x", "    a  b   c", " " * 40 + "end ", "\n\n  - item\n      text"]:
+        assert counter.count(text) == counter.word("▁" + text.replace(" ", "▁"))
+    assert counter.count("x" + " " * 8 + "return") < 5
+
+
 @pytest.mark.parametrize("job", [
     lambda d: line_dedup.dedup_lines(d), lambda d: quality_rules.apply_quality_rules(d), lambda d: simhash.near_duplicates(d),
     lambda d: token_count.count_tokens(d)])
