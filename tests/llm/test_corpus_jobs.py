@@ -85,7 +85,7 @@ def test_shared_passages_are_found_inside_other_text(spark):
             (1, text(300)), (2, None), (3, ""), (None, shared), (8, " ".join(shared.split()[:20]) + " " + text(90))]
     got = passages.near_duplicate_passages(spark.createDataFrame(rows, "doc_id long, text string"))
     links = {(r.doc_id, r.other): (r.start, r.end, r.other_start, r.other_end) for r in got.collect()}
-    assert links == {(9, 4): (100, 180, 0, 80), (6, 4): (30, 110, 0, 80)}
+    assert links == {(9, 4): (100, 180, 0, 80), (6, 4): (30, 110, 0, 80), (9, 6): (100, 180, 30, 110)}
 
 
 def links(spark, texts):
@@ -103,6 +103,37 @@ def test_copies_are_linked_although_phrases_recur(spark):
     assert links(spark, [part + words(40) + quoted, words(20) + quoted]) == {(1, 0)}
 
 
+def test_verbatim_copies_are_linked_beside_a_smaller_edited_one(spark):
+    rng = random.Random(12)
+    words = lambda n: ["".join(rng.choices("aeiounrst", k=6)) for _ in range(n)]
+    texts = []
+    for _ in range(100):
+        shared = words(60)
+        edited = [w if i not in (20, 40) else "new" for i, w in enumerate(shared)]
+        texts += [words(40) + edited + words(30), words(50) + shared + words(20), words(10) + shared + words(60)]
+    found = links(spark, texts)
+    assert sum((3 * i + 2, 3 * i + 1) in found for i in range(100)) == 100
+
+
+def test_classes_equal_a_comparison_of_all_pairs(spark, scratch):
+    rng = random.Random(13)
+    words = lambda n: [rng.choice(common) if rng.random() < .3 else "".join(rng.choices("aeiounrst", k=6)) for _ in range(n)]
+    common = ["the", "of", "and", "to"]
+    passages_, phrase = [words(rng.randint(50, 150)) for _ in range(25)], words(35)  # the phrase is too short to link
+    texts = [None, ""]
+    for _ in range(160):
+        kept = [w if rng.random() > .01 else "new" for w in rng.choice(passages_)] if rng.random() < .6 else phrase
+        texts.append(" ".join(words(rng.randint(0, 80)) + kept + words(rng.randint(0, 80))))
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    got = {r.doc_id: r for r in passages.near_duplicate_passages_report(spark, scratch).collect()}
+    assert sorted(got) == list(range(len(texts)))
+    hashes = [passages.shingles((t or "").encode().split()) for t in texts]
+    pairs = [(i, j) for i in range(len(texts)) for j in range(i) if passages.shared_passages(hashes[i], hashes[j], 46, .8)]
+    assert len(pairs) > 100 and sum(got[i].class_id == got[j].class_id for i, j in pairs) >= .97 * len(pairs)
+    linked = {i for p in pairs for i in p}
+    assert all((r.class_id, r.n_links) == (d, 0) for d, r in got.items() if d not in linked)
+
+
 def test_unchanged_parts_of_edited_texts_are_found():
     rng = random.Random(11)
     found = 0
