@@ -20,7 +20,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 _NOT_WORD = re.compile(r"[\W_]+")
 #: Characters of benchmark text that one pass over the documents looks for.
-BLOCK_CHARS = 32 << 20
+BLOCK_CHARS = 4 << 20
 
 
 def normal(text: str | None) -> str:
@@ -28,6 +28,11 @@ def normal(text: str | None) -> str:
     return _NOT_WORD.sub(" ", (text or "").lower()).strip()
 
 
+def whole_words(item: str) -> str:
+    """The item with a space at each end, but none beside scripts that write no spaces (from Thai on)."""
+    return " " * (item[0] < "\u0e00") + item + " " * (item[-1] < "\u0e00")
+
+
 def edit_distance_within(item: str, text: str) -> int:
     """The fewest edits that turn ``item`` into some substring of ``text``."""
     at: dict[str, int] = {}
@@ -53,10 +58,10 @@ def edit_distance_within(item: str, text: str) -> int:
 
 
 class ItemFinder:
-    """All items of one block of the benchmark, ready to be looked up in documents."""
+    """All items of one block of the benchmark, ready to be looked up in documents as whole words."""
 
     def __init__(self, items: list[tuple], error_rate: float):
-        self.items = [(i, n, int(len(n) * error_rate)) for i, t in items if (n := normal(t))]
+        self.items = [(i, whole_words(n), int(len(n) * error_rate)) for i, t in items if (n := normal(t))]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for at, (_, text, errors) in enumerate(self.items):
             cuts = [len(text) * k // (errors + 1) for k in range(errors + 2)]
@@ -72,7 +77,7 @@ class ItemFinder:
         found: dict = {}
         if not self.items:
             return found
-        text, seen = normal(text), set()
+        text, seen = f" {normal(text)} ", set()
         for end, (length, uses) in self.pieces.iter(text):
             for at, offset in uses:
                 start = end + 1 - length - offset

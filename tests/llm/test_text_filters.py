@@ -162,6 +162,13 @@ def test_benchmark_items_are_found_despite_edits(spark):
     assert decontaminate.remove_contaminated(docs, items.limit(0)).count() == len(texts)
 
 
+def test_short_items_match_whole_words_only():
+    finder = decontaminate.ItemFinder([(1, "Ten"), (2, "Yes"), (3, "said")], .05)
+    assert finder.find("He often said yesterday") == {3: 0}
+    assert decontaminate.ItemFinder([(1, "首都是哪里")], .05).find("问题：法国的首都是哪里呢") == {1: 0}
+    assert finder.find("ten. yes") == {1: 0, 2: 0} and finder.find(None) == {}
+
+
 def test_token_counts_equal_a_unigram_tokenizer():
     from tokenizers import Tokenizer, models, normalizers
     rng = random.Random(4)
