@@ -94,6 +94,12 @@ def test_balance_stream_equals_batch(spark, scratch):
     assert got == sorted([("A", "USD", 2, 50), ("B", None, 1, -5)], key=repr)
 
 
+def test_balance_versions_leave_the_message_out(spark, scratch):
+    w = VersionedBatchWriter(spark, scratch, ["versions", "balances"], postings.balance_step)
+    w(spark.createDataFrame([], postings.POSTING_SCHEMA), 0)
+    assert set(w.latest()["versions"].columns) == {"txn_id", "seq", "ingest_ts", "event_id", "acct_key", "ccy", "amount_cents"}
+
+
 def test_replay_resumes_after_a_stop(spark, scratch):
     from ledgerloom.plans.positions import replay_batches
 
