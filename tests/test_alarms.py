@@ -45,3 +45,26 @@ def test_postings_without_a_position_are_reported_once(spark, scratch, runs):
     got = run_in(spark, scratch, [postings, positions], ["event_id long, txn_id long, acct_key string, ingest_ts timestamp",
                                                          "acct_key string, arrived timestamp"], alarms.unconfirmed_postings, runs)
     assert got == [(3, 12, "b", at(2 + week)), (4, 13, "c", at(300 + week))]
+
+
+def test_a_busy_account_meets_one_row_per_posting(spark, scratch):
+    """Many positions of one account, all too early or confirming: what is kept stays one row per period."""
+    postings = [(i, i, "a", at(i)) for i in range(1, 60)]
+    positions = [("a", at(i / 4)) for i in range(1, 160)]
+    got = run_in(spark, scratch, [postings, positions], ["event_id long, txn_id long, acct_key string, ingest_ts timestamp",
+                                                         "acct_key string, arrived timestamp"], alarms.unconfirmed_postings, [at(20)])
+    assert [r[0] for r in got] == list(range(40, 60))
+    kept = spark.read.parquet(f"{scratch}/ckpt/kept/batch_id=0/attempt=*/positions")
+    assert kept.count() == kept.select("acct_key", "period").distinct().count() <= 3
+
+
+def test_a_batch_stopped_after_its_reports_adds_nothing(spark, scratch):
+    schema = "event_id long, txn_id long, acct_key string, at long, is_posting boolean"
+    spark.createDataFrame([(1, 10, "a", 5, True), (None, None, None, 10**15, True), (None, None, None, 10**15, False)], schema).write.parquet(f"{scratch}/in")
+    watch = alarms.unconfirmed_postings(spark.createDataFrame([], "event_id long, txn_id long, acct_key string, ingest_ts timestamp"),
+                                        spark.createDataFrame([], "acct_key string, arrived timestamp"))
+    for run in range(2):  # the second run has a new checkpoint log, but finds the first one's unfinished batch
+        spark.range(1).write.mode("append").parquet(f"{scratch}/ckpt{run}/kept/batch_id=0/attempt=stopped/waiting")
+        arrivals = spark.readStream.schema(schema).parquet(f"{scratch}/in")
+        alarms.start_alarm(alarms.Watch(arrivals, watch.kept, watch.step), f"{scratch}/out", f"{scratch}/ckpt{run}").awaitTermination()
+    assert [r.event_id for r in spark.read.parquet(f"{scratch}/out").collect()] == [1]
