@@ -151,6 +151,13 @@ def test_dedup_passes_late_messages_once(spark, scratch):
     assert postings.new_messages(spark.read.parquet(landing), out).count() == 0
 
 
+def test_written_messages_are_not_broadcast(spark, scratch):
+    batch = spark.createDataFrame([(1,) + (None,) * 13], postings.POSTING_SCHEMA)
+    postings.new_messages(batch, scratch).write.partitionBy("ingest_date").parquet(scratch)
+    plan = postings.new_messages(batch, scratch)._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_change_feed_rebuilds_the_table_for_any_split(spark, scratch):
     """Corrections, a message that takes a transaction out, copies in later batches, a repeated batch, a restart."""
     t = dt.datetime(2026, 1, 5)
