@@ -195,3 +195,26 @@ def test_compaction_keeps_untouched_files(spark, scratch):
     assert sum(new.folders.get(s) == p for s, p in old.folders.items()) == 2
     assert rows(new.read(spark)) == rows(again.read(spark)) and new.read(spark).count() == 3
     assert old.read(spark).count() == 4
+
+
+def test_feed_status_is_revised_by_later_lines_and_controls(spark, scratch):
+    """A file's lines come in two micro-batches, its control between them; another file has only a control."""
+    from ledgerloom.streaming.feeds import FEED_OUTPUTS, feed_validation_step, file_arrivals
+
+    t = dt.datetime(2026, 1, 5)
+    lines = spark.createDataFrame([("A", 1, "HDR"), ("A", 2, "x\r"), ("A", 3, ""), ("A", 4, "y"), ("A", 5, "TRL|2")],
+                                  "file_name string, line_no bigint, line string")
+    controls = spark.createDataFrame(
+        [("A", t, 1, 1, 3, 0), ("A", t + dt.timedelta(1), 1, 1, None, 0), ("B", t, 1, 1, 1, 0)],
+        "file_name string, received_ts timestamp, header_count int, trailer_count int, declared_count int, count_adjust int")
+    w = VersionedBatchWriter(spark, scratch, FEED_OUTPUTS, feed_validation_step)
+
+    def statuses(batch_id, line_rule, control_rule):
+        batch = file_arrivals(lines.where(line_rule), controls.where(control_rule))
+        w(batch, batch_id)
+        w(batch, batch_id)
+        return sorted((r.file_name, r.has_control, r.body_count, r.status) for r in w.latest()["validation"].collect())
+
+    assert statuses(0, "line_no > 3", "false") == [("A", False, 0, "COUNT_MISMATCH")]
+    assert statuses(1, "false", "declared_count IS NOT NULL") == [("A", True, 0, "COUNT_MISMATCH"), ("B", True, None, "MISSING_FILE")]
+    assert statuses(2, "line_no <= 3", "declared_count IS NULL") == [("A", True, 2, "OK"), ("B", True, None, "MISSING_FILE")]
