@@ -218,3 +218,19 @@ def test_feed_status_is_revised_by_later_lines_and_controls(spark, scratch):
     assert statuses(0, "line_no > 3", "false") == [("A", False, 0, "COUNT_MISMATCH")]
     assert statuses(1, "false", "declared_count IS NOT NULL") == [("A", True, 0, "COUNT_MISMATCH"), ("B", True, None, "MISSING_FILE")]
     assert statuses(2, "line_no <= 3", "declared_count IS NULL") == [("A", True, 2, "OK"), ("B", True, None, "MISSING_FILE")]
+
+
+def test_hourly_totals_keep_one_state_store_per_core(spark, scratch):
+    landing, setting = f"{scratch}/in", "spark.sql.shuffle.partitions"
+    cores, before = spark.sparkContext.defaultParallelism, spark.conf.get(setting)
+    (spark.range(1, 4).selectExpr("id AS event_id", "timestamp'2026-01-05 00:10:00' + make_interval(0, 0, 0, 0, 7 * CAST(id AS INT)) AS event_ts",
+                                  "id AS amount_cents").coalesce(1).write.parquet(landing))
+    spark.conf.set(setting, cores + 3)
+    try:
+        query = postings.start_hourly_totals(postings.file_posting_stream(spark, landing), f"{scratch}/out", f"{scratch}/checkpoint")
+        query.awaitTermination()
+        assert spark.conf.get(setting) == str(cores + 3)
+    finally:
+        spark.conf.set(setting, before)
+    assert {op["numShufflePartitions"] for p in query.recentProgress for op in p["stateOperators"]} == {cores}
+    assert [r.n_events for r in spark.read.parquet(f"{scratch}/out").collect()] == [1, 1]
