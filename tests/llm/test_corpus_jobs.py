@@ -227,3 +227,17 @@ def test_pipeline_keeps_document_columns(spark, data_dir):
         before, docs = docs.count(), stage(spark, docs, data_dir)
         assert docs.columns == columns and 0 < docs.count() <= before
     assert stage is not corpus_pipeline.mix and corpus_pipeline.mix(spark, docs, data_dir).count() == docs.count()
+
+
+def test_short_phrases_that_texts_repeat_are_not_followed_one_by_one(monkeypatch):
+    followed, continued = [], passages._continued
+    monkeypatch.setattr(passages, "_continued", lambda *args: followed.append(args[3]) or continued(*args))
+    phrase = [b"p%d" % k for k in range(20)]
+    text = lambda name: [w for n in range(50) for w in phrase + [b"%s%d-%d" % (name, n, k) for k in range(20)]]
+    a, b = (passages.shingles(text(name)) for name in (b"a", b"b"))
+    assert passages.shared_passages(a, b, 46, .8) == []
+    same = passages.shingles([b"s%d" % k for k in range(60)])
+    assert passages.shared_passages(np.concatenate([a, same]), np.concatenate([b, same]), 46, .8) == [(len(a), len(a) + 56, len(b), len(b) + 56, 1.0)]
+    nothing = passages.shingles([b"x"] * 80), passages.shingles([b"y"] * 80)
+    assert passages.shared_passages(*nothing, 46, .8) == []
+    assert not followed
